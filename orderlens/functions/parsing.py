@@ -40,9 +40,34 @@ def clean_text(c: Column | str) -> Column:
     return F.when(~is_missing(c), c)
 
 
+# White space removed around numbers, dates and headers.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
+# Characters a plain decimal or scientific number may contain.
+NUMBER_CHARS = "0123456789+-.eE"
+INFINITY_TOKENS = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
+
+
+def number_from_trimmed(t: Column) -> Column:
+    """Parse already trimmed text to double; see :func:`parse_number`.
+
+    Text made only of digits, signs, dots and exponent letters is cast; the cast rejects
+    any malformed arrangement of them.  Limiting the characters first rules out what a
+    bare cast would also accept (``1d``, ``0x1p3``, ``NaN``, ``Infinity``) without a regular
+    expression per cell; the infinity spellings are matched as words.
+    """
+    plain = F.translate(t, NUMBER_CHARS, "") == F.lit("")
+    return (
+        F.when(plain & (F.length(t) > 0), t.try_cast("double"))
+        .when(F.lower(t).isin(*INFINITY_TOKENS), F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+        .otherwise(F.lit(None).cast("double"))
+    )
 
 
 def parse_number(c: Column | str) -> Column:
@@ -52,40 +77,34 @@ def parse_number(c: Column | str) -> Column:
     infinity.  Thousands separators, currency signs, units, percent signs, type suffixes such
     as ``1d`` (which a bare cast would accept) and NaN all become NULL.
     """
-    t = strip_space(c)
-    lowered = F.lower(t)
-    return (
-        F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-        .when(
-            t.rlike(INFINITY_PATTERN),
-            F.when(lowered.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
-        )
-        .otherwise(F.lit(None).cast("double"))
-    )
+    return number_from_trimmed(strip_space(c))
 
 
-# Pattern letters a date format may use, with the regular expression that matches them.
+# Pattern letters a date format may use, with their fixed width.
 _FIELDS = {
-    "yyyy": ("year", r"([0-9]{4})"),
-    "MM": ("month", r"([0-9]{2})"),
-    "dd": ("day", r"([0-9]{2})"),
-    "HH": ("hour", r"([0-9]{2})"),
-    "mm": ("minute", r"([0-9]{2})"),
-    "ss": ("second", r"([0-9]{2})"),
+    "yyyy": ("year", 4),
+    "MM": ("month", 2),
+    "dd": ("day", 2),
+    "HH": ("hour", 2),
+    "mm": ("minute", 2),
+    "ss": ("second", 2),
 }
 _TOKEN = re.compile("yyyy|MM|dd|HH|mm|ss")
 
 
-def _compile_format(fmt: str) -> tuple[str, list[str]]:
-    """Translate a format such as ``dd/MM/yyyy`` into an anchored regex and its field order."""
-    pattern, fields, pos = "^", [], 0
+def _compile_format(fmt: str) -> tuple[str, dict[str, tuple[int, int]]]:
+    """Translate a format such as ``dd/MM/yyyy`` into an anchored regex and field offsets."""
+    pattern, fields, pos, offset = "^", {}, 0, 0
     for m in _TOKEN.finditer(fmt):
-        pattern += re.escape(fmt[pos : m.start()])
-        name, rx = _FIELDS[m.group(0)]
+        literal = fmt[pos : m.start()]
+        pattern += re.escape(literal)
+        offset += len(literal)
+        name, width = _FIELDS[m.group(0)]
         if name in fields:
             raise ValueError(f"date format {fmt!r} repeats {m.group(0)}")
-        fields.append(name)
-        pattern += rx
+        fields[name] = (offset + 1, width)
+        pattern += f"[0-9]{{{width}}}"
+        offset += width
         pos = m.end()
     pattern += re.escape(fmt[pos:]) + "$"
     if not {"year", "month", "day"} <= set(fields):
@@ -93,31 +112,38 @@ def _compile_format(fmt: str) -> tuple[str, list[str]]:
     return pattern, fields
 
 
-def parse_timestamp(c: Column | str, formats: list[str] | None = None) -> Column:
-    """Parse raw date text to a zone-less timestamp using the first format that matches.
-
-    Formats are built from ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm``, ``ss`` and literal
-    characters.  The trimmed text must match the whole format and be a valid calendar date
-    and time (so ``2021-02-31`` and ``2021-13-01`` are NULL, ``2020-02-29`` is valid).  A
-    date without a time means midnight.  The result never depends on the session time zone.
-    """
+def timestamp_from_trimmed(t: Column, formats: list[str] | None = None) -> Column:
+    """Parse already trimmed date text; see :func:`parse_timestamp`."""
     formats = formats or DEFAULT_DATE_FORMATS
-    t = strip_space(c)
-    valid = ~is_missing(c)
     candidates = []
     for fmt in formats:
         pattern, fields = _compile_format(fmt)
-        part = {
-            name: F.regexp_extract(t, pattern, i + 1).cast("int") for i, name in enumerate(fields)
-        }
-        zero = F.lit(0)
+
+        def part(name: str) -> Column:
+            if name not in fields:
+                return F.lit(0)
+            start, width = fields[name]
+            return F.substring(t, start, width).try_cast("int")
+
         ts = F.try_make_timestamp_ntz(
-            part["year"],
-            part["month"],
-            part["day"],
-            part.get("hour", zero),
-            part.get("minute", zero),
-            part.get("second", zero).cast("decimal(16,6)"),
+            part("year"),
+            part("month"),
+            part("day"),
+            part("hour"),
+            part("minute"),
+            part("second").cast("decimal(16,6)"),
         )
-        candidates.append(F.when(valid & t.rlike(pattern), ts))
+        candidates.append(F.when(t.rlike(pattern), ts))
     return F.coalesce(*candidates) if len(candidates) > 1 else candidates[0]
+
+
+def parse_timestamp(c: Column | str, formats: list[str] | None = None) -> Column:
+    """Parse raw date text to a zone-less timestamp using the first format that matches.
+
+    Formats are built from ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm``, ``ss`` and literal
+    characters.  The trimmed text must match the whole format and be a valid calendar date
+    and time (so ``2021-02-31`` and ``2021-13-01`` are NULL, ``2020-02-29`` is valid).  A
+    date without a time means midnight.  Missing tokens never match a format.  The result
+    never depends on the session time zone.
+    """
+    return timestamp_from_trimmed(strip_space(c), formats)

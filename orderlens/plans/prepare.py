@@ -15,8 +15,11 @@ from orderlens.functions.calendar import calendar_columns
 from orderlens.functions.parsing import (
     clean_text,
     is_missing,
+    number_from_trimmed,
     parse_number,
     parse_timestamp,
+    strip_space,
+    timestamp_from_trimmed,
 )
 from orderlens.schema import (
     MEASURES,
@@ -46,11 +49,25 @@ def parsed_columns(formats: list[str] | None = None) -> dict[str, Column]:
 def parse_orders(raw: DataFrame, formats: list[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse the 15 sheet columns of ``raw``; rows are neither added nor removed.
 
-    ``keep`` names further raw columns (such as ``file_id``) to carry along first.
+    ``keep`` names further raw columns (such as ``file_id``) to carry along first.  Numbers
+    and dates are trimmed in a first projection and parsed from it in a second, so the trim
+    runs once per cell however many tests the parse makes.
     """
     require_columns(raw, SHEET_COLUMNS + list(keep), "raw order export")
-    cols = parsed_columns(formats)
-    return raw.select(*[F.col(k) for k in keep], *[cols[c].alias(c) for c in SHEET_COLUMNS])
+    typed = ["order_date"] + MEASURES
+    trimmed = raw.select(
+        *[F.col(k) for k in keep],
+        *[strip_space(c).alias(c) if c in typed else clean_text(c).alias(c) for c in SHEET_COLUMNS],
+    )
+    out = []
+    for c in SHEET_COLUMNS:
+        if c == "order_date":
+            out.append(timestamp_from_trimmed(F.col(c), formats).alias(c))
+        elif c in MEASURES:
+            out.append(number_from_trimmed(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return trimmed.select(*[F.col(k) for k in keep], *out)
 
 
 def derive_columns(parsed: DataFrame) -> DataFrame:
@@ -84,14 +101,27 @@ def cleaning_quarantine(raw: DataFrame, formats: list[str] | None = None) -> Dat
     and ``both`` otherwise.  Together with the prepared rows this accounts for every row.
     """
     require_columns(raw, ["file_id", "sheet_row", "order_id", "order_date", "total_sales"], "raw order export")
-    bad_date = parse_timestamp("order_date", formats).isNull()
-    bad_total = parse_number("total_sales").isNull()
-    return raw.where(bad_date | bad_total).select(
+    staged = raw.select(
         "file_id",
         "sheet_row",
         clean_text("order_id").alias("order_id"),
         F.col("order_date").alias("raw_order_date"),
         F.col("total_sales").alias("raw_total_sales"),
+        strip_space("order_date").alias("_d"),
+        strip_space("total_sales").alias("_t"),
+    )
+    checked = staged.select(
+        "*",
+        timestamp_from_trimmed(F.col("_d"), formats).isNull().alias("_bad_date"),
+        number_from_trimmed(F.col("_t")).isNull().alias("_bad_total"),
+    )
+    bad_date, bad_total = F.col("_bad_date"), F.col("_bad_total")
+    return checked.where(bad_date | bad_total).select(
+        "file_id",
+        "sheet_row",
+        "order_id",
+        "raw_order_date",
+        "raw_total_sales",
         F.when(bad_date & bad_total, "both").when(bad_date, "order_date").otherwise("total_sales").alias("reason"),
     )
 
@@ -151,39 +181,45 @@ TYPED_COLUMNS = ["order_date"] + MEASURES
 def invalid_cell_counts(raw: DataFrame, formats: list[str] | None = None, examples: int = 5) -> DataFrame:
     """Per typed raw column: cells present, cells that fail to parse, and a few examples.
 
-    The counts come from one aggregation over the unpivoted cells; examples are at most
-    ``examples`` distinct invalid values per column, gathered from the distinct invalid
-    values only (never from whole columns).
+    One pass: the typed cells are unpivoted and reduced to one row per column and distinct
+    invalid value (valid cells collapse into one row per column) by a partial aggregation.
+    Counts and examples both read that reduced table; examples are the ``examples``
+    smallest distinct invalid values, kept per task before the final shuffle.
     """
-    cols = parsed_columns(formats)
-    cells = raw.select(
+    trimmed = raw.select(
+        *[F.col(c).alias(f"_raw_{c}") for c in TYPED_COLUMNS],
+        *[strip_space(c).alias(c) for c in TYPED_COLUMNS],
+    )
+    parsed = trimmed.select(
+        *[f"_raw_{c}" for c in TYPED_COLUMNS],
+        timestamp_from_trimmed(F.col("order_date"), formats).alias("order_date"),
+        *[number_from_trimmed(F.col(c)).alias(c) for c in MEASURES],
+    )
+    cells = parsed.select(
         F.explode(
             F.array(
                 *[
                     F.struct(
                         F.lit(c).alias("column_name"),
-                        F.col(c).alias("raw"),
-                        (~is_missing(c)).alias("present"),
-                        (~is_missing(c) & cols[c].isNull()).alias("invalid"),
+                        (~is_missing(f"_raw_{c}")).alias("present"),
+                        F.when(~is_missing(f"_raw_{c}") & F.col(c).isNull(), F.col(f"_raw_{c}")).alias("bad"),
                     )
                     for c in TYPED_COLUMNS
                 ]
             )
         ).alias("cell")
     ).select("cell.*")
-    counts = cells.groupBy("column_name").agg(
-        F.count_if("present").alias("present"),
-        F.count_if("invalid").alias("invalid"),
+    reduced = cells.groupBy("column_name", "bad").agg(
+        F.count_if("present").alias("present"), F.count_if(F.col("bad").isNotNull()).alias("invalid")
     )
-    # The smallest few distinct invalid values per column: the row-number filter lets Spark
-    # keep only ``examples`` rows per column in each task before the final shuffle.
-    distinct_bad = cells.where("invalid").select("column_name", "raw").distinct()
-    first = Window.partitionBy("column_name").orderBy("raw")
+    counts = reduced.groupBy("column_name").agg(F.sum("present").alias("present"), F.sum("invalid").alias("invalid"))
+    first = Window.partitionBy("column_name").orderBy("bad")
     picked = (
-        distinct_bad.withColumn("rn", F.row_number().over(first))
+        reduced.where(F.col("bad").isNotNull())
+        .withColumn("rn", F.row_number().over(first))
         .where(F.col("rn") <= examples)
         .groupBy("column_name")
-        .agg(F.array_sort(F.collect_list("raw")).alias("examples"))
+        .agg(F.array_sort(F.collect_list("bad")).alias("examples"))
     )
     names = raw.sparkSession.createDataFrame([(c, i) for i, c in enumerate(TYPED_COLUMNS)], "column_name string, pos int")
     return (
