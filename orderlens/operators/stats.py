@@ -384,7 +384,7 @@ def trendline(df: DataFrame, x: str = "discount_pct", y: str = "profit_margin")
     )
 
 
-DISCOUNT_MARGIN_TRENDLINE_ALL_SQL = with_prepared(
+DISCOUNT_MARGIN_TRENDLINE_FULL_SQL = with_prepared(
     "SELECT CAST(regr_count(profit_margin, discount_pct) AS BIGINT) AS n, regr_slope(profit_margin, discount_pct) AS slope, "
     "regr_intercept(profit_margin, discount_pct) AS intercept, regr_r2(profit_margin, discount_pct) AS r2 FROM prepared"
 )

@@ -386,11 +386,6 @@ def discount_margin_trendline(spark: SparkSession, tables_dir: str) -> DataFrame
     return X.trendline(discount_margin_sample(spark, tables_dir))
 
 
-def discount_margin_trendline_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same line fitted on every prepared row (no sample)."""
-    return X.trendline(prepared(spark, tables_dir))
-
-
 def qq_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.qq_points(qq_sample(spark, tables_dir))
 
@@ -401,3 +396,27 @@ def qq_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def statistical_tests_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.statistical_tests_summary(prepared(spark, tables_dir))
+
+
+# Further analyses of the same data.
+
+
+def discount_margin_trendline_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The discount-margin line fitted on every prepared row instead of the scatter's sample."""
+    return X.trendline(prepared(spark, tables_dir))
+
+
+def discount_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The marginal violin density drawn beside the discount histogram."""
+    return D.discount_density(prepared(spark, tables_dir))
+
+
+def mismatched_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbooks whose first-sheet headers do not all match after trimming, before ingest."""
+    return W.mismatched_workbooks(*_workbooks(spark, tables_dir))
+
+
+def month_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The heat-map cells as a wide month-by-category matrix (categories found first)."""
+    df = prepared(spark, tables_dir)
+    return A.month_category_matrix(df, PR.distinct_category_list(df))
