@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.quantiles import exact_quantiles, long_measures, quantile_columns
+from orderlens.operators.quantiles import (
+    exact_quantiles,
+    long_measures,
+    quantile_columns,
+    weighted_moments,
+    weighted_values,
+)
 from orderlens.plans.prepare import with_prepared
 from orderlens.schema import MEASURES, PREPARED_COLUMNS, SHEET_COLUMNS
 
@@ -99,15 +105,12 @@ def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Count, mean, sample sd, min, linear quartiles and max per numeric column."""
     cols = cols or DESCRIBED_COLUMNS
     stacked = long_measures(df, cols).where(F.col("value").isNotNull())
-    moments = stacked.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("sd"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    vals = weighted_values(stacked, "value", ["column_name"])
+    moments = weighted_moments(vals, "value", ["column_name"]).select(
+        "column_name", "n", "mean", F.sqrt("var_samp").alias("sd"), "min", "max"
     )
     q = quantile_columns(
-        exact_quantiles(stacked, "value", ["column_name"], [0.25, 0.5, 0.75], "linear"),
+        exact_quantiles(stacked, "value", ["column_name"], [0.25, 0.5, 0.75], "linear", values=vals),
         ["column_name"],
         {"q25": 0.25, "q50": 0.5, "q75": 0.75},
     )
