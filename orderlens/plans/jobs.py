@@ -64,9 +64,7 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complete_measure_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = prepared(spark, tables_dir)
-    cols = ["quantity_sold", "unit_price", "discount_pct", "total_sales", "profit_margin"]
-    return df.select("order_id", *cols).dropna(subset=cols)
+    return P.complete_cases(prepared(spark, tables_dir))
 
 
 def category_segment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,6 +141,16 @@ def parse_measures(raw: DataFrame) -> DataFrame:
     return raw.select("file_id", "sheet_row", *[parse_number(c).alias(c) for c in MEASURES])
 
 
+def complete_cases(prepared: DataFrame, cols: list[str] | None = None, key: str | None = "order_id") -> DataFrame:
+    """Project to ``cols`` (plus ``key``) and keep rows with none of ``cols`` NULL.
+
+    Infinite values count as present.  Regression and matrix inputs use this.
+    """
+    cols = cols or MEASURES
+    keep = ([key] if key else []) + [c for c in cols if c != key]
+    return prepared.select(*keep).dropna(subset=cols)
+
+
 def derive_measures(prepared: DataFrame) -> DataFrame:
     """Revenue and profit amount next to the inputs they come from."""
     return prepared.select("order_id", "total_sales", "profit_margin", "revenue", "profit_amount")
@@ -335,7 +345,7 @@ WHERE order_date IS NOT NULL AND total_sales IS NOT NULL
 
 
 def with_prepared(sql: str) -> str:
-    """Prefix a query over ``prepared`` with the reference preparation as a CTE."""
+    """Prefix a query over ``prepared`` with the SQL form of the preparation as a CTE."""
     return f"WITH prepared AS ({PREPARED_ORDERS_SQL})\n{sql}"
 
 
