@@ -88,6 +88,14 @@ def test_catalog_and_audit(books):
     assert trimmed[2] == "Order Date"
 
 
+def test_file_conveniences(books, spark):
+    workbooks, _ = books
+    folder = workbooks.first()["file_path"].rsplit("/", 1)[0]
+    rows = {r["order_id"] for r in xlsx.read_workbooks(spark, folder).collect()}
+    assert rows == {"O01", "O02"}
+    assert xlsx.catalog_files(spark, folder).count() == 4
+
+
 def test_column_letters(spark):
     from pyspark.sql import functions as F
 
