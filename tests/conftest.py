@@ -20,6 +20,9 @@ def spark():
         .config("spark.sql.session.timeZone", "America/New_York")
     )
     session = builder.getOrCreate()
+    from orderlens.session import configure
+
+    configure(session)
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-test-"))
