@@ -43,6 +43,37 @@ def test_exact_quantiles_match_numpy(spark, rows, parts):
             assert np.isclose(lin[(g, p)], np.quantile(part["v"].astype(float), p))
 
 
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from("ab"), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=300),
+    st.sampled_from([2, 3]),
+)
+def test_refined_ranges_match_numpy(spark, rows, levels):
+    df = spark.createDataFrame([(g, float(v)) for g, v in rows], "g string, v double").repartition(4)
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {
+        (r["g"], r["p"]): r["q"]
+        for r in exact_quantiles(df, "v", ["g"], probs, "linear", buckets=3, levels=levels).collect()
+    }
+    frame = pd.DataFrame(rows, columns=["g", "v"])
+    for g, part in frame.groupby("g"):
+        for p in probs:
+            assert np.isclose(got[(g, p)], np.quantile(part["v"].astype(float), p))
+
+
+def test_hot_group_with_two_levels_matches_one_level(spark):
+    # One key holds most rows, as a guest-checkout customer would.
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise((F.col("id") % 7).cast("string")).alias("g"),
+        ((F.col("id") * 7919) % 10007 / 3.0).alias("v"),
+    )
+    probs = [0.1, 0.25, 0.5, 0.75, 0.99]
+    one = {(r["g"], r["p"]): r["q"] for r in exact_quantiles(df, "v", ["g"], probs, "hazen", levels=1).collect()}
+    two = {(r["g"], r["p"]): r["q"] for r in exact_quantiles(df, "v", ["g"], probs, "hazen", buckets=8, levels=2).collect()}
+    assert one.keys() == two.keys() and len(one) == 8 * len(probs)
+    assert all(one[k] == two[k] for k in one)
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.integers(0, 20), min_size=1, max_size=200), st.sampled_from([1, 4]))
 def test_bucketed_running_sum_matches_sorted_cumsum(spark, values, parts):
@@ -64,3 +95,13 @@ def test_sample_is_exact_size_and_partition_independent(spark):
     assert sorted(a["order_id"]) == sorted(b["order_id"])
     assert sorted(a["order_id"]) != sorted(c["order_id"])
     assert len(sample_rows(df, 10**6, 1, ["order_id"]).toPandas()) == 5000
+
+
+def test_range_levels_follow_the_size_estimate(spark, monkeypatch):
+    from orderlens.operators import quantiles
+
+    df = spark.range(1000).select(F.col("id").cast("double").alias("v"))
+    assert quantiles.estimated_bytes(df) > 0
+    assert quantiles.default_levels(df) == 1
+    monkeypatch.setattr(quantiles, "REFINE_ABOVE_BYTES", 0)
+    assert quantiles.default_levels(df) == 2
