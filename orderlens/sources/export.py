@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -128,28 +129,41 @@ def results_export(
     presets: DataFrame,
     out: str,
     mode: str = "overwrite",
+    parallel_writes: int = 4,
 ) -> DataFrame:
-    """Prepare ``raw`` once, write every result table under ``out`` and return the manifest."""
+    """Prepare ``raw`` once, write every result table under ``out`` and return the manifest.
+
+    Results are small aggregates of the stored prepared table, each a job whose last
+    stages have few tasks, so up to ``parallel_writes`` of them run at once to keep the
+    cluster busy.  Every result is its own written table: a failed job is retried alone
+    and never recomputes the others.
+    """
     spark = raw.sparkSession
     prepared_path = os.path.join(out, "prepared")
     write_prepared(raw, prepared_path, mode=mode)
     df = spark.read.parquet(prepared_path)
     pages = report_pages(stages, S.load_presets(presets))
-    written: set[str] = set()
+    builds: dict[str, Result] = {}
+    for _, results in pages:
+        for name, build in results:
+            builds.setdefault(name, build)
+    builds["kpi_labels"] = lambda d: kpi_labels(A.kpi_summary(d))
+    builds["statistical_tests"] = X.statistical_tests_summary
+
+    def write(item: tuple[str, Result]) -> None:
+        name, build = item
+        build(df).write.mode(mode).parquet(os.path.join(out, name))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        list(pool.map(write, builds.items()))
     manifest = []
     for page_no, (page, results) in enumerate(pages, start=1):
         position = 0
-        for name, build in results:
-            path = os.path.join(out, name)
-            if name not in written:
-                build(df).write.mode(mode).parquet(path)
-                written.add(name)
-            if name in CONDITIONAL_RESULTS and spark.read.parquet(path).limit(1).count() == 0:
+        for name, _ in results:
+            if name in CONDITIONAL_RESULTS and spark.read.parquet(os.path.join(out, name)).limit(1).count() == 0:
                 continue
             position += 1
             manifest.append((page_no, page, position, name))
-    kpi_labels(A.kpi_summary(df)).write.mode(mode).parquet(os.path.join(out, "kpi_labels"))
-    X.statistical_tests_summary(df).write.mode(mode).parquet(os.path.join(out, "statistical_tests"))
     table = spark.createDataFrame(manifest, "page_no int, page string, position int, name string")
     table.write.mode(mode).parquet(os.path.join(out, "manifest"))
     return spark.read.parquet(os.path.join(out, "manifest")).orderBy("page_no", "position")
