@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -153,15 +153,16 @@ def start_running_aggregate(
 
 
 def current_totals(spark: SparkSession, result: str, kind: str) -> DataFrame:
-    """The newest row per key written by :func:`start_running_aggregate`."""
+    """The newest row per key written by :func:`start_running_aggregate`.
+
+    A hash aggregation (``max_by`` over ``batch_id``) with a partial step before the
+    shuffle, so keys changed in many batches are reduced inside each task, with no sort.
+    """
     keys, _ = AGGREGATES[kind]
     changes = spark.read.parquet(result)
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return (
-        changes.withColumn("_rn", F.row_number().over(newest))
-        .where(F.col("_rn") == 1)
-        .drop("_rn", "batch_id")
-    )
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def monthly_revenue_view(totals: DataFrame) -> DataFrame:
