@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -152,19 +153,71 @@ def start_running_aggregate(
     return _trigger(writer, available_now).start()
 
 
-def current_totals(spark: SparkSession, result: str, kind: str) -> DataFrame:
+def _latest_snapshot(
+    spark: SparkSession, snapshots: str | None, bound: int | None = None
+) -> tuple[DataFrame, int] | None:
+    """The newest snapshot under ``snapshots`` (covering no batch after ``bound``) and its last batch."""
+    if snapshots is None:
+        return None
+    try:
+        stored = spark.read.parquet(snapshots)
+    except AnalysisException:
+        return None
+    if bound is not None:
+        stored = stored.where(F.col("upto") <= F.lit(bound))
+    upto = stored.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None
+    snapshot = stored.where(F.col("upto") == F.lit(upto)).drop("upto").withColumn("batch_id", F.lit(upto))
+    return snapshot, int(upto)
+
+
+def current_totals(
+    spark: SparkSession,
+    result: str,
+    kind: str,
+    snapshots: str | None = None,
+    upto: int | None = None,
+) -> DataFrame:
     """The newest row per key written by :func:`start_running_aggregate`.
 
-    A hash aggregation (``max_by`` over ``batch_id``) with a partial step before the
-    shuffle, so keys changed in many batches are reduced inside each task, with no sort.
+    With ``snapshots`` the newest snapshot of :func:`compact_totals` stands for every
+    batch it covers, and only change folders after it are read (the ``batch_id`` filter
+    prunes the others before any file is opened).  ``upto`` ignores later batches.  The
+    newest row per key is a hash aggregation (``max_by`` over ``batch_id``) with a partial
+    step before the shuffle, so keys changed in many batches are reduced in each task.
     """
     keys, _ = AGGREGATES[kind]
     changes = spark.read.parquet(result)
+    latest = _latest_snapshot(spark, snapshots, upto)
+    if latest is not None:
+        snapshot, covered = latest
+        changes = changes.where(F.col("batch_id") > F.lit(covered))
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= F.lit(upto))
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    if latest is not None:
+        changes = changes.unionByName(snapshot.select(*changes.columns))
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact_totals(spark: SparkSession, result: str, kind: str, snapshots: str) -> int:
+    """Write the current totals as a snapshot ``<snapshots>/upto=<last batch>``.
+
+    Later reads through :func:`current_totals` start from the newest snapshot, so their
+    cost follows the number of keys and of batches since the snapshot, not the whole
+    history.  A stream may keep running meanwhile: batches after the last one seen here
+    are left for the next snapshot.  Nothing is deleted.  Returns the last batch covered.
+    """
+    last = spark.read.parquet(result).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        raise ValueError(f"no micro-batch has written to {result} yet")
+    totals = current_totals(spark, result, kind, snapshots, upto=int(last))
+    totals.write.mode("overwrite").parquet(os.path.join(snapshots, f"upto={int(last)}"))
+    return int(last)
+
+
 def monthly_revenue_view(totals: DataFrame) -> DataFrame:
     """Monthly revenue from the running monthly totals."""
     return totals.select("year_month", "revenue").orderBy("year_month")

@@ -40,3 +40,36 @@ def test_running_aggregates_survive_a_restart(spark):
     assert same_rows(status.toPandas(), A.status_share(prepared).toPandas()) is None
     # Each landed file was its own micro-batch, one before and one after the restart.
     assert sorted(os.listdir(os.path.join(root, "customer_counts"))) == ["batch_id=0", "batch_id=1"]
+
+
+def test_totals_read_from_a_snapshot_equal_the_batch_result(spark):
+    # The fixture rows split into three export files; a snapshot is taken after the second.
+    base = fixture_raw(spark)
+    raw = base.withColumn("file_id", (base.sheet_row % 3 + 1).cast("bigint"))
+    root = tempfile.mkdtemp(prefix="orderlens-compact-")
+    landing, result, checkpoint = (os.path.join(root, d) for d in ("landing", "result", "checkpoint"))
+    snapshots = os.path.join(root, "snapshots")
+
+    def run():
+        ST.start_running_aggregate(ST.order_stream(spark, landing), "customer_counts", result, checkpoint).awaitTermination()
+
+    _land(raw, landing, 1)
+    _land(raw, landing, 2)
+    run()
+    assert ST.compact_totals(spark, result, "customer_counts", snapshots) == 1
+    _land(raw, landing, 3)
+    run()
+    expected = A.customer_order_counts(prepare_orders(raw)).toPandas()
+    for snaps in (None, snapshots):
+        got = ST.customer_counts_view(ST.current_totals(spark, result, "customer_counts", snaps))
+        assert same_rows(got.toPandas(), expected) is None
+    # Up to the snapshot, the totals are those of the first two files only.
+    early = ST.current_totals(spark, result, "customer_counts", snapshots, upto=1)
+    first_two = A.customer_order_counts(prepare_orders(raw.where(raw.file_id <= 2))).toPandas()
+    assert same_rows(ST.customer_counts_view(early).toPandas(), first_two) is None
+    assert ST.compact_totals(spark, result, "customer_counts", snapshots) == 2
+    again = ST.customer_counts_view(ST.current_totals(spark, result, "customer_counts", snapshots))
+    assert same_rows(again.toPandas(), expected) is None
+    # A bound before the newest snapshot falls back to the older one.
+    older = ST.customer_counts_view(ST.current_totals(spark, result, "customer_counts", snapshots, upto=1))
+    assert same_rows(older.toPandas(), first_two) is None
