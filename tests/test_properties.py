@@ -105,3 +105,19 @@ def test_range_levels_follow_the_size_estimate(spark, monkeypatch):
     assert quantiles.default_levels(df) == 1
     monkeypatch.setattr(quantiles, "REFINE_ABOVE_BYTES", 0)
     assert quantiles.default_levels(df) == 2
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.integers(-20, 20), min_size=1, max_size=40),
+    st.lists(st.integers(-25, 25), min_size=1, max_size=30),
+)
+def test_count_below_matches_a_linear_count(spark, bounds, values):
+    from orderlens.operators.quantiles import count_below
+
+    bounds = sorted(float(b) for b in bounds)
+    df = spark.createDataFrame([(float(v),) for v in values], "v double").select(
+        "v", F.array(*[F.lit(b) for b in bounds]).alias("b")
+    )
+    got = df.select("v", count_below(F.col("b"), F.col("v"), len(bounds)).alias("n")).collect()
+    assert all(r["n"] == sum(b < r["v"] for b in bounds) for r in got)
