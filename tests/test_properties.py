@@ -119,5 +119,10 @@ def test_count_below_matches_a_linear_count(spark, bounds, values):
     df = spark.createDataFrame([(float(v),) for v in values], "v double").select(
         "v", F.array(*[F.lit(b) for b in bounds]).alias("b")
     )
-    got = df.select("v", count_below(F.col("b"), F.col("v"), len(bounds)).alias("n")).collect()
+    got = df.select(
+        "v",
+        count_below(F.col("b"), F.col("v"), len(bounds)).alias("n"),
+        count_below(F.col("b"), F.col("v"), len(bounds), inclusive=True).alias("n_eq"),
+    ).collect()
     assert all(r["n"] == sum(b < r["v"] for b in bounds) for r in got)
+    assert all(r["n_eq"] == sum(b <= r["v"] for b in bounds) for r in got)
