@@ -23,7 +23,7 @@ from orderlens.llm.textbytes import pieces, words
 CODED = (1 << 16) - 1
 KNOWN = 1 << 20
 SLOT_BITS = 21
-SAMPLE_DOCS = 1500
+SAMPLE_DOCS = 1000
 PARTS = 32
 _END = np.uint64(0x2545F4914F6CDD1D)
 _LEVELS = np.array([0, 1, 1, 2, 2, 2, 2, 2, 3] + [3] * 23 + [4])
@@ -213,11 +213,11 @@ def _count_contexts(train: DataFrame, known: Words) -> list[np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = np.zeros((3, size), np.int32)
-        for batch in pieces(batches):
+        for batch in pieces(batches, size=2 << 20):
             _, starts, _, ranks = _ranked(batch.column("text"), shared.value)
-            for _, _, bit, slots in _bits(ranks, starts):
-                for table, slot in zip(tables, slots, strict=True):
-                    np.add.at(table, 2 * slot + bit, 1)
+            cells = [[2 * slot + bit for slot in slots] for _, _, bit, slots in _bits(ranks, starts)]
+            for table, column in zip(tables, zip(*cells, strict=True), strict=True):
+                table += np.bincount(np.concatenate(column), minlength=size).astype(np.int32)
         for k, part in enumerate(tables.reshape(PARTS, -1)):
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], names=["part", "data"])
 
@@ -244,7 +244,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     ``base_score`` (a smoothed word frequency model) and ``score`` (the mixed model), both log10
     probabilities of the whole text.  A missing or empty text is just an
     end.  All word and context counts cover the whole training share; mixing weights come from
-    at most 1,500 of its texts.
+    at most 1,000 of its texts.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", learn_from.alias("learn"))
     train = texts.where("learn").select("text")
