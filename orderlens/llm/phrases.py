@@ -14,9 +14,10 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.llm.repeats import Rule, Segment, merge, repeated_spans, with_spans
-from orderlens.llm.textbytes import windows, words
+from orderlens.llm.textbytes import pieces, windows, words
 
 RULE = Rule("words", 35, 8)
 
@@ -62,7 +63,7 @@ def repeated_words(docs: DataFrame) -> DataFrame:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         found = words(batch.column("text"))
         data = found.data.tobytes()
         rows = []
@@ -79,7 +80,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_word_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing repeated passages leaves of every document, as words joined by spaces."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return with_spans(docs, repeated_words(docs)).mapInArrow(
         _digests, "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )

@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import settle, small
+from orderlens.llm.storage import settle
 from orderlens.llm.textbytes import BYTES, buffers, mix, pieces, powers, windows, words
 
-CHUNK_BYTES = 4 << 20
-BROADCAST_ROWS = 50_000
+CHUNK_BYTES = 1 << 20
 
 
 class Segment(NamedTuple):
@@ -88,6 +87,15 @@ class Rule(NamedTuple):
 Locate = Callable[[list[Segment], Rule], list[list[tuple[int, int]]]]
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Whole documents dealt out by id.
+
+    Texts are needed twice, to cut out examples and to apply the spans.  Both steps read this
+    same exchange, so Spark moves the texts once.  Rows without an id are left out.
+    """
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*docs.columns).alias("row")).repartition("doc_id")
+
+
 def repeated_spans(docs: DataFrame, rule: Rule, locate: Locate) -> DataFrame:
     """``(doc_id, spans)``: the unit ranges of each document that repeated windows cover.
 
@@ -119,7 +127,7 @@ def repeated_spans(docs: DataFrame, rule: Rule, locate: Locate) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, parts in zip(batch.column("text"), batch.column("wanted"), strict=True):
+            for text, parts in zip(batch.column("row").field("text"), batch.column("wanted"), strict=True):
                 parts = parts.values
                 pairs = [parts.field(k).to_pylist() for k in ("start", "stop")]
                 yield pa.RecordBatch.from_arrays(
@@ -136,8 +144,9 @@ def repeated_spans(docs: DataFrame, rule: Rule, locate: Locate) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["anchor", "digest", "a", "b"])
 
     partial = (
-        texts.join(small(wanted, BROADCAST_ROWS), "doc_id")
-        .select("text", "wanted")
+        _rows(docs)
+        .join(wanted.hint("shuffle_hash"), "doc_id")
+        .select("row", "wanted")
         .mapInArrow(cut, "anchor long, digest long, data binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "digest")
@@ -184,4 +193,6 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     while name in docs.columns:
         name += "_"
     spans = spans.select("doc_id", F.col("spans").alias(name))
-    return docs.join(spans.hint("shuffle_hash"), "doc_id", "left").select(*docs.columns, name)
+    found = _rows(docs).join(spans.hint("shuffle_hash"), "doc_id", "left").select("row.*", name)
+    nameless = docs.where("doc_id is null").withColumn(name, F.lit(None).cast(spans.schema[name].dataType))
+    return found.unionByName(nameless)

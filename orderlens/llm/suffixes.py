@@ -15,9 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.llm.repeats import Rule, Segment, merge, repeated_spans, with_spans
-from orderlens.llm.textbytes import BYTES, windows
+from orderlens.llm.textbytes import BYTES, pieces, windows
 
 RULE = Rule("bytes", 200, 32)
 
@@ -102,7 +103,7 @@ def _rest(data: bytes, removed: list[tuple[int, int]]) -> bytes:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         rows = []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
             data, removed = (text or "").encode(), merge(spans)
@@ -132,7 +133,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
 
 def repeated_byte_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing repeated byte strings leaves of every document."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return with_spans(docs, repeated_bytes(docs)).mapInArrow(
         _digests, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
