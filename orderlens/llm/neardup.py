@@ -5,11 +5,13 @@ one class first, so a group of copies costs one row however large it is.  Each c
 one-permutation sketch: the smallest shingle hash in each of 128 bins, empty bins borrowing
 by optimal densification.  Bands of the sketch form buckets, and a bucket of n classes gives
 at most 2n candidate links, from its two hubs to the others.  Every candidate is confirmed
-on the full sets.
+on the full sets.  Where a bucket still holds several groups, a member outside the main group
+becomes the next hub and is compared with all others, until a turn finds no new link.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -120,26 +122,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = classes.select("class_id", F.explode("bands").alias("bucket"))
     rank = F.struct(F.xxhash64("class_id").alias("r"), F.col("class_id").alias("id"))
     hubs = rows.groupBy("bucket").agg(F.min(rank)["id"].alias("low"), F.max(rank)["id"].alias("high")).where("low <> high")
-    candidates = (
-        rows.join(hubs, "bucket")
-        .select("class_id", F.explode(F.array("low", "high")).alias("hub"))
-        .where("class_id <> hub")
-        .select(F.least("class_id", "hub").alias("a"), F.greatest("class_id", "hub").alias("b"))
-        .distinct()
-    )
-    candidates = settle(candidates)
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    rows = settle(rows.join(hubs, "bucket"))
+    wanted = rows.select(F.col("class_id").alias("doc_id")).distinct()
     sets = settle(
         texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
         .mapInArrow(_sets, "doc_id long, shingles binary")
         .dropDuplicates(["doc_id"])
     )
-    links = (
-        candidates.join(sets.toDF("a", "set_a"), "a")
-        .join(sets.toDF("b", "set_b"), "b")
-        .mapInArrow(_confirm, "a long, b long")
-    )
+
+    def confirmed(candidates: DataFrame) -> DataFrame:
+        pairs = candidates.select(F.least("class_id", "hub").alias("a"), F.greatest("class_id", "hub").alias("b"))
+        pairs = pairs.where("a <> b").distinct().join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        return settle(pairs.mapInArrow(_confirm, "a long, b long"))
+
+    links = confirmed(rows.select("class_id", F.explode(F.array("low", "high")).alias("hub")))
     groups = components(links).toDF("class_id", "component")
+    for turn in itertools.count():
+        named = rows.select("class_id", "bucket").join(groups, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
+        named = settle(named)
+        apart = named.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main <> other")
+        outsider = F.min(F.struct(F.xxhash64("class_id", F.lit(turn)), F.col("class_id").alias("id"), F.col("component").alias("own")))
+        hubs = named.join(apart, "bucket").where("component <> main").groupBy("bucket").agg(outsider.alias("hub"))
+        more = confirmed(named.join(hubs, "bucket").where("component <> hub.own").select("class_id", F.col("hub.id").alias("hub")))
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        groups = components(links).toDF("class_id", "component")
     named = classes.drop("bands").join(groups, "class_id", "left")
     return (
         profiles.drop("bands")
