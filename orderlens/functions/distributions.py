@@ -26,6 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _EPS = 1e-15
 _TINY = 1e-300
 
+# Beyond these degrees of freedom log-gamma differences lose precision; the limits are exact to 1e-6.
+LARGE_DF = 1e9
+
 
 def _beta_continued_fraction(a: float, b: float, x: float) -> float:
     """Continued fraction for the incomplete beta function (modified Lentz)."""
@@ -49,8 +52,8 @@ def _beta_continued_fraction(a: float, b: float, x: float) -> float:
         step = d * c
         h *= step
         if abs(step - 1.0) < _EPS:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"incomplete beta did not converge for a={a}, b={b}, x={x}")
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -71,10 +74,25 @@ def norm_sf(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2.0))
 
 
+def chi2_sf(x: float, k: int) -> float:
+    """Upper tail P(X > x) of the chi-squared distribution with ``k`` degrees of freedom."""
+    half, a = x / 2, (k % 2) / 2
+    total = math.erfc(math.sqrt(half)) if a else 0.0
+    term = math.exp(-half) * half**a / math.gamma(a + 1)
+    while a < k / 2:
+        total += term
+        a += 1
+        term *= half / a
+    return total
+
+
 def t_two_sided(t: float, df: float) -> float:
     """Two-sided tail P(|T| > |t|) of Student's t with ``df`` degrees of freedom."""
     if math.isinf(t):
         return 0.0
+    if df > LARGE_DF:
+        density = math.exp(-t * t / 2) / math.sqrt(2 * math.pi)
+        return 2 * (norm_sf(abs(t)) + density * abs(t) * (t * t + 1) / (4 * df))
     x = df / (df + t * t)
     return betainc(df / 2.0, 0.5, x)
 
@@ -85,6 +103,8 @@ def f_sf(f: float, d1: float, d2: float) -> float:
         return 1.0
     if math.isinf(f):
         return 0.0
+    if d2 > LARGE_DF and d1 == int(d1) and d1 <= 1000:
+        return chi2_sf(d1 * f, int(d1))
     x = d2 / (d2 + d1 * f)
     return betainc(d2 / 2.0, d1 / 2.0, x)
 

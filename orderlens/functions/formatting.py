@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 
 def currency(c: Column, decimals: int) -> Column:
-    """``$`` and the value with comma grouping, e.g. ``$1,234,568``; negatives as ``-$5``."""
-    body = F.format_number(F.abs(c), decimals)
-    return F.when(c.isNull(), F.lit(None)).when(c < 0, F.concat(F.lit("-$"), body)).otherwise(F.concat(F.lit("$"), body))
+    """``$`` and the value with comma grouping, e.g. ``$1,234,568``; negatives as ``$-5``."""
+    return F.concat(F.lit("$"), F.format_number(c, decimals))
 
 
 def grouped_count(c: Column) -> Column:

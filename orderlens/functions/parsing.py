@@ -133,7 +133,9 @@ def timestamp_from_trimmed(t: Column, formats: list[str] | None = None) -> Colum
             part("minute"),
             part("second").cast("decimal(16,6)"),
         )
-        candidates.append(F.when(t.rlike(pattern), ts))
+        # a second of 60 would roll over into the next minute
+        valid = t.rlike(pattern) & (part("second") < 60) if "second" in fields else t.rlike(pattern)
+        candidates.append(F.when(valid, ts))
     return F.coalesce(*candidates) if len(candidates) > 1 else candidates[0]
 
 

@@ -232,17 +232,6 @@ MONTH_CATEGORY_PIVOT_SQL = with_prepared(
 )
 
 
-def month_category_matrix(df: DataFrame, categories: list[str]) -> DataFrame:
-    """The same cells as a wide matrix, one column per listed category (empty cells NULL)."""
-    return (
-        _keyed(df, "product_category")
-        .groupBy("month", "month_name")
-        .pivot("product_category", categories)
-        .agg(F.avg("revenue"))
-        .orderBy("month")
-    )
-
-
 def _segment_check(col: str) -> None:
     if col not in SEGMENT_COLUMNS:
         raise ValueError(f"segment column must be one of {', '.join(SEGMENT_COLUMNS)}")

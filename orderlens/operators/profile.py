@@ -203,18 +203,6 @@ REGION_VALUES_SQL = with_prepared(
 )
 
 
-def distinct_category_list(df: DataFrame, col: str = "product_category", limit: int = 1000) -> list[str]:
-    """The distinct non-NULL values of a low-cardinality column, for a pivot's value list.
-
-    Raises when there are more than ``limit`` values, since a wide matrix of that many
-    columns is not a sensible result.
-    """
-    values = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values")
-    return values
-
-
 def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest order id (NULL ids last), ties by order date."""
     return df.orderBy(

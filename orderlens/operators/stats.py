@@ -279,8 +279,8 @@ def _solve(row: pd.Series, k: int) -> dict:
             v = row[f"cov_{i}_{j}"]
             cov[i, j] = cov[j, i] = np.nan if v is None else float(v)
     means = np.array([row[f"mean_{i}"] for i in range(k + 1)], dtype=float)
-    out = {"n": n, "deficient": True}
-    if n <= k + 1 or not np.all(np.isfinite(cov)):
+    out = {"n": n, "fitted": False, "dependent": True}
+    if n <= k or not np.all(np.isfinite(cov)):
         return out
     sxx = cov[:k, :k] * n
     sxy = cov[:k, k] * n
@@ -291,6 +291,9 @@ def _solve(row: pd.Series, k: int) -> dict:
     corr = sxx / np.outer(scale, scale)
     if np.linalg.matrix_rank(corr, tol=1e-10) < k:
         return out
+    out["dependent"] = False
+    if n == k + 1:  # the fit passes through every row and leaves nothing to test
+        return out
     inv = np.linalg.inv(sxx)
     b = inv @ sxy
     intercept = means[k] - means[:k] @ b
@@ -301,7 +304,7 @@ def _solve(row: pd.Series, k: int) -> dict:
     se_0 = float(np.sqrt(max(sigma2 * (1.0 / n + means[:k] @ inv @ means[:k]), 0.0)))
     r2 = 1.0 - rss / syy if syy > 0 else None
     out.update(
-        deficient=False,
+        fitted=True,
         coef=[float(intercept)] + [float(v) for v in b],
         se=[se_0] + [float(v) for v in se_b],
         dof=dof,
@@ -319,7 +322,7 @@ def _coef_rows(terms: list[str]):
             for _, row in pdf.iterrows():
                 fit = _solve(row, k)
                 names = ["intercept"] + terms
-                if fit["deficient"]:
+                if not fit["fitted"]:
                     yield pd.DataFrame({"term": names, **{c: [None] * len(names) for c in _OLS_COEF_SCHEMA.fieldNames()[1:]}})
                     continue
                 crit = t_ppf(0.975, fit["dof"])
@@ -342,9 +345,9 @@ def _fit_rows(k: int):
                     [
                         (
                             fit["n"],
-                            None if fit["deficient"] else fit["r2"],
-                            None if fit["deficient"] else fit["adj_r2"],
-                            bool(fit["deficient"]),
+                            fit.get("r2"),
+                            fit.get("adj_r2"),
+                            fit["dependent"],
                         )
                     ],
                     columns=_OLS_FIT_SCHEMA.fieldNames(),

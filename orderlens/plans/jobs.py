@@ -491,9 +491,3 @@ def discount_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mismatched_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workbooks whose first-sheet headers do not all match after trimming, before ingest."""
     return W.mismatched_workbooks(*_workbooks(spark, tables_dir))
-
-
-def month_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The heat-map cells as a wide month-by-category matrix (categories found first)."""
-    df = prepared(spark, tables_dir)
-    return A.month_category_matrix(df, PR.distinct_category_list(df))

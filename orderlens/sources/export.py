@@ -35,7 +35,7 @@ def report_pages(stages: DataFrame, presets: dict[str, S.SamplePreset]) -> list[
         return lambda df: S.preset_sample(df, presets[name])
 
     return [
-        ("overview", [("monthly_trend", A.monthly_revenue), ("kpi_table", A.kpi_summary)]),
+        ("overview", [("monthly_trend", A.monthly_revenue), ("kpi_table", lambda df: kpi_labels(A.kpi_summary(df)))]),
         (
             "distribution",
             [

@@ -14,22 +14,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A few large files with few row groups scan as few tasks, which leaves most cores idle
-    during the text parsing that follows.  Only then are the rows dealt round-robin over
-    ``min_partitions`` tasks (default: the default parallelism); a scan that is already
-    split, as any large input is, is returned unchanged.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def read_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw order export, checked against the declared raw schema."""
     df = read_table(spark, tables_dir, "order_lines")
     require_columns(df, RAW_SCHEMA.fieldNames(), "order_lines")
-    return spread(df)
+    return df

@@ -97,14 +97,15 @@ def test_sample_is_exact_size_and_partition_independent(spark):
     assert len(sample_rows(df, 10**6, 1, ["order_id"]).toPandas()) == 5000
 
 
-def test_range_levels_follow_the_size_estimate(spark, monkeypatch):
-    from orderlens.operators import quantiles
-
-    df = spark.range(1000).select(F.col("id").cast("double").alias("v"))
-    assert quantiles.estimated_bytes(df) > 0
-    assert quantiles.default_levels(df) == 1
-    monkeypatch.setattr(quantiles, "REFINE_ABOVE_BYTES", 0)
-    assert quantiles.default_levels(df) == 2
+def test_large_groups_are_joined_in_parts(spark):
+    from orderlens.operators.quantiles import exact_quantiles, join_groups
+
+    rows = spark.range(1000).select(F.lit("a").alias("g"), F.col("id").cast("double").alias("v"))
+    groups = spark.createDataFrame([("a", 5)], "g string, k int")
+    joined = join_groups(rows, groups.hint("shuffle_hash"), ["g"], "v")
+    assert joined.count() == 1000 and joined.columns == ["g", "v", "k"]
+    assert "hashpartitioning(g#" in (plan := joined._jdf.queryExecution().toString()) and "_part#" in plan
+    assert [r.q for r in exact_quantiles(rows, "v", ["g"], [0.5]).collect()] == [499.5]
 
 
 @settings(max_examples=10, deadline=None)
