@@ -1,5 +1,7 @@
 """Properties that must hold for any input: exact quantiles, bucketed running sums, samples."""
 
+import re
+
 import numpy as np
 import pandas as pd
 from hypothesis import given, settings
@@ -104,7 +106,7 @@ def test_large_groups_are_joined_in_parts(spark):
     groups = spark.createDataFrame([("a", 5)], "g string, k int")
     joined = join_groups(rows, groups.hint("shuffle_hash"), ["g"], "v")
     assert joined.count() == 1000 and joined.columns == ["g", "v", "k"]
-    assert "hashpartitioning(g#" in (plan := joined._jdf.queryExecution().toString()) and "_part#" in plan
+    assert re.search(r"hashpartitioning\([^)]*_part#", joined._jdf.queryExecution().toString())
     assert [r.q for r in exact_quantiles(rows, "v", ["g"], [0.5]).collect()] == [499.5]
 
 
