@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from orderlens.llm.storage import settle
 
 
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+
 def components(links: DataFrame) -> DataFrame:
     """One row ``(node, component)`` per linked node; a component is named by its smallest node.
 
@@ -16,7 +20,7 @@ def components(links: DataFrame) -> DataFrame:
     larger neighbours, then the smaller, so long chains shrink to stars in few rounds.
     """
     stars = settle(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct())
-    state = None
+    state = _state(stars)
     while True:
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
@@ -24,7 +28,7 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         stars = settle(small.unionByName(least.withColumnRenamed("m", "v")).distinct())
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        now = _state(stars)
         if now == state:
             return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
                 stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()

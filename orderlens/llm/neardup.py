@@ -146,8 +146,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         more = confirmed(named.join(hubs, "bucket").where("component <> hub.own").select("class_id", F.col("hub.id").alias("hub")))
         if more.isEmpty():
             break
-        links = links.unionByName(more)
-        groups = components(links).toDF("class_id", "component")
+        # the groups so far are stars already, which leaves little to contract
+        groups = components(groups.toDF("a", "b").unionByName(more)).toDF("class_id", "component")
     named = classes.drop("bands").join(groups, "class_id", "left")
     return (
         profiles.drop("bands")
