@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from orderlens.llm.storage import settle
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+def _both(stars: DataFrame, low: str, high: str) -> DataFrame:
+    """Two links for every row: ``(u, low)`` and ``(v, high)``."""
+    ends = F.array(F.struct(F.col("u"), F.col(low).alias("v")), F.struct(F.col("v").alias("u"), F.col(high).alias("v")))
+    return stars.select(F.explode(ends).alias("link")).select("link.*")
+
+
+def _unfinished(stars: DataFrame) -> bool:
+    """Whether a node hangs on two others, or hangs on one while others hang on it."""
+    ends = F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))
+    nodes = stars.select(F.explode(ends).alias("end")).groupBy("end.node").agg(F.sum("end.up").alias("up"), F.count("*").alias("n"))
+    return not nodes.where("up > 1 or (up = 1 and n > 1)").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -20,17 +29,10 @@ def components(links: DataFrame) -> DataFrame:
     larger neighbours, then the smaller, so long chains shrink to stars in few rounds.
     """
     stars = settle(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct())
-    state = _state(stars)
-    while True:
-        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    while _unfinished(stars):
+        both = _both(stars, "v", "u")
         least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        stars = settle(small.unionByName(least.withColumnRenamed("m", "v")).distinct())
-        now = _state(stars)
-        if now == state:
-            return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-                stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-            )
-        state = now
+        stars = settle(_both(large.join(least, "u"), "m", "m").where("u <> v").distinct())
+    return _both(stars, "v", "v").distinct().toDF("node", "component")

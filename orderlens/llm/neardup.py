@@ -5,8 +5,8 @@ one class first, so a group of copies costs one row however large it is.  Each c
 one-permutation sketch: the smallest shingle hash in each of 128 bins, empty bins borrowing
 by optimal densification.  Bands of the sketch form buckets, and a bucket of n classes gives
 at most 2n candidate links, from its two hubs to the others.  Every candidate is confirmed
-on the full sets.  Where a bucket still holds several groups, a member outside the main group
-becomes the next hub and is compared with all others, until a turn finds no new link.
+on the full sets.  Where a bucket still holds several groups, two members outside the main group
+become the next hubs and are compared with all others, until a turn finds no new link.
 """
 
 from __future__ import annotations
@@ -139,11 +139,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = components(links).toDF("class_id", "component")
     for turn in itertools.count():
         named = rows.select("class_id", "bucket").join(groups, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
-        named = settle(named)
         apart = named.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main <> other")
-        outsider = F.min(F.struct(F.xxhash64("class_id", F.lit(turn)), F.col("class_id").alias("id"), F.col("component").alias("own")))
-        hubs = named.join(apart, "bucket").where("component <> main").groupBy("bucket").agg(outsider.alias("hub"))
-        more = confirmed(named.join(hubs, "bucket").where("component <> hub.own").select("class_id", F.col("hub.id").alias("hub")))
+        # groups only ever merge, so a bucket that holds a single one is done for good
+        rows = settle(named.join(apart.select("bucket", "main"), "bucket"))
+        rank = F.struct(F.xxhash64("class_id", F.lit(turn)), F.col("class_id").alias("id"), F.col("component").alias("own"))
+        hubs = rows.where("component <> main").groupBy("bucket").agg(F.array(F.min(rank), F.max(rank)).alias("hubs"))
+        tried = rows.join(hubs, "bucket").select("class_id", "component", F.explode("hubs").alias("hub"))
+        more = confirmed(tried.where("component <> hub.own").select("class_id", F.col("hub.id").alias("hub")))
         if more.isEmpty():
             break
         # the groups so far are stars already, which leaves little to contract
