@@ -47,24 +47,25 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 
 def raw_column_profile(df: DataFrame) -> DataFrame:
-    """One row per column of the table as stored: type, rows, NULLs and exact distinct values."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_null{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_dist{i}"))
-    one = df.agg(*aggs)
-    n = len(df.columns)
-    exploded = one.select(
-        _rows_per_column(
-            df,
-            {
-                "rows": [F.col("_rows")] * n,
-                "nulls": [F.col(f"_null{i}") for i in range(n)],
-                "distinct_values": [F.col(f"_dist{i}") for i in range(n)],
-            },
-        )
+    """One row per column of the table as stored: type, rows, NULLs and exact distinct values.
+
+    Cells are stacked as (column, value) and counted per value first, so equal values fold in
+    each task and one column's distinct values spread over all tasks.
+    """
+    fields = df.schema.fields
+    text = [F.unix_micros(F.col(f.name)) if f.dataType.typeName() == "timestamp" else F.col(f.name) for f in fields]
+    cells = F.array(*[F.struct(F.lit(i + 1).alias("position"), c.cast("string").alias("value")) for i, c in enumerate(text)])
+    values = df.select(F.explode(cells).alias("cell")).groupBy("cell.position", "cell.value").agg(F.count("*").alias("n"))
+    counted = values.groupBy("position").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)], "position int, column_name string, data_type string"
     )
-    return exploded.select("_c.*").orderBy("position")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "distinct_values")]
+    return names.join(counted, "position", "left").select("position", "column_name", "data_type", *counts).orderBy("position")
 
 
 def null_counts(df: DataFrame, only_missing: bool = False) -> DataFrame:
@@ -250,17 +251,19 @@ PREPARED_PROFILE_SQL = with_prepared(
 def duplicate_order_ids(raw: DataFrame) -> DataFrame:
     """Order ids (as stored) that occur in two or more rows, with whether all are pure copies.
 
-    One aggregation: the row count, distinct files, and distinct full sheet rows per id
-    (``identical`` when there is exactly one).
+    Rows fold per id and file, then per id.  All rows of an id are copies when the smallest and
+    the largest sheet row are equal.
     """
     row = F.struct(*[F.col(c) for c in SHEET_COLUMNS])
     return (
         raw.where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "file_id")
+        .agg(F.count("*").alias("n"), F.min(row).alias("low"), F.max(row).alias("high"))
         .groupBy("order_id")
         .agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct("file_id").alias("files"),
-            (F.count_distinct(row) == 1).alias("identical"),
+            F.sum("n").alias("occurrences"),
+            F.count("file_id").alias("files"),
+            F.min("low").eqNullSafe(F.max("high")).alias("identical"),
         )
         .where(F.col("occurrences") >= 2)
         .orderBy("order_id")

@@ -1,7 +1,6 @@
 """Reproducible fixed-size samples without replacement.
 
-Rows are ordered by a seeded 64-bit hash of their whole content and the first ``n`` are
-kept.  Spark plans this as ``TakeOrderedAndProject``: every task keeps only its ``n``
+Rows are ordered by a seeded 64-bit hash of their identity and the first ``n`` are kept.  Spark plans this as ``TakeOrderedAndProject``: every task keeps only its ``n``
 best rows, so the sample costs one scan and never gathers more than ``n`` rows per task.
 The hash depends only on the row, so the same seed and input give the same sample under
 any partitioning, and every row has the same chance to be drawn.
@@ -23,19 +22,20 @@ def sample_rows(
     seed: int,
     cols: list[str] | None = None,
     require: list[str] | tuple[str, ...] = (),
+    identity: tuple[str, ...] = (),
 ) -> DataFrame:
     """Exactly ``min(n, eligible rows)`` rows drawn without replacement, projected to ``cols``.
 
-    Eligible rows have no NULL in any ``require`` column.  Rows that are identical in every
-    column are interchangeable, so ties in the hash are broken by the row itself.
+    Eligible rows have no NULL in any ``require`` column.  ``identity`` names the columns that
+    tell rows apart; without it the whole row does, which makes the sample read every column.
+    Ties are broken by the returned columns, so tied rows are interchangeable.
     """
     cols = list(cols or DEFAULT_SAMPLE_COLUMNS)
     rows = df
     for c in require:
         rows = rows.where(F.col(c).isNotNull())
-    everything = [F.col(c) for c in df.columns]
-    key = F.xxhash64(F.lit(int(seed)), *everything)
-    return rows.orderBy(key, *[F.asc_nulls_first(c) for c in df.columns]).limit(int(n)).select(*cols)
+    key = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in identity or df.columns])
+    return rows.orderBy(key, *[F.asc_nulls_first(c) for c in cols]).limit(int(n)).select(*cols)
 
 
 @dataclass(frozen=True)
@@ -59,6 +59,6 @@ def load_presets(presets: DataFrame) -> dict[str, SamplePreset]:
     return out
 
 
-def preset_sample(df: DataFrame, preset: SamplePreset) -> DataFrame:
+def preset_sample(df: DataFrame, preset: SamplePreset, identity: tuple[str, ...] = ()) -> DataFrame:
     """The sample a preset describes."""
-    return sample_rows(df, preset.size, preset.seed, list(preset.columns), preset.required)
+    return sample_rows(df, preset.size, preset.seed, list(preset.columns), preset.required, identity)

@@ -27,7 +27,6 @@ from orderlens.functions.distributions import (
     t_two_sided,
 )
 from orderlens.functions.distributions import t_two_sided_col
-from orderlens.operators.ranking import region_means
 from orderlens.plans.prepare import with_prepared
 from orderlens.schema import MEASURES
 
@@ -156,21 +155,24 @@ def test_verdicts(tests: DataFrame, alpha: float = 0.05) -> DataFrame:
     )
 
 
+def _group_moments(df: DataFrame, value: str, by: str) -> DataFrame:
+    """Rows, mean and population variance of ``value`` per member of ``by``, NULL included.
+
+    The tests below read this small table once each.  They weigh it with unpartitioned windows,
+    which hold one row per group, and filter it only afterwards, so that both need the same plan.
+    """
+    return df.groupBy(by).agg(F.count(value).alias("n_i"), F.avg(value).alias("m_i"), F.var_pop(value).alias("v_i"))
+
+
 def anova(df: DataFrame, value: str = "revenue", by: str = "region") -> DataFrame:
     """One-way ANOVA of ``value`` across the groups of ``by`` (rows without a group left out)."""
-    groups = (
-        df.where(F.col(by).isNotNull() & F.col(value).isNotNull())
-        .groupBy(by)
-        .agg(F.count(F.lit(1)).alias("n_i"), F.avg(value).alias("m_i"), F.var_pop(value).alias("v_i"))
-    )
-    totals = groups.agg(
-        F.count(F.lit(1)).alias("k"),
+    named = F.when(F.col(by).isNotNull() & (F.col("n_i") > 0), F.col("n_i"))
+    everyone = Window.partitionBy()
+    groups = _group_moments(df, value, by).select(named.alias("n_i"), "m_i", "v_i")
+    groups = groups.withColumn("m", F.try_divide(F.sum(F.col("n_i") * F.col("m_i")).over(everyone), F.sum("n_i").over(everyone)))
+    stats = groups.agg(
+        F.count("n_i").alias("k"),
         F.sum("n_i").alias("N"),
-        (F.sum(F.col("n_i") * F.col("m_i")) / F.sum("n_i")).alias("m"),
-    )
-    stats = groups.crossJoin(F.broadcast(totals)).agg(
-        F.first("k").alias("k"),
-        F.first("N").alias("N"),
         F.sum(F.col("n_i") * (F.col("m_i") - F.col("m")) * (F.col("m_i") - F.col("m"))).alias("ssb"),
         F.sum(F.col("n_i") * F.col("v_i")).alias("ssw"),
     )
@@ -202,20 +204,20 @@ def top_region_ztest(df: DataFrame) -> DataFrame:
     treated as a known constant.  The region is picked from the same data, so the p-value
     is optimistic.
     """
-    best = region_means(df).orderBy(F.desc("avg_revenue"), "region").limit(1).select("region")
-    overall = df.agg(F.avg("revenue").alias("_m"))
+    everyone = Window.partitionBy()
+    overall = F.try_divide(F.sum(F.col("n_i") * F.col("m_i")).over(everyone), F.sum("n_i").over(everyone))
     top = (
-        df.join(F.broadcast(best), "region", "left_semi")
-        .groupBy("region")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("revenue").alias("_mt"), F.stddev_samp("revenue").alias("_st"))
-    )
-    z = F.when(
-        (F.col("n") >= 2) & (F.col("_st") > 0),
-        (F.col("_mt") - F.col("_m")) / (F.col("_st") / F.sqrt(F.col("n").cast("double"))),
+        _group_moments(df, "revenue", "region")
+        .withColumn("m", overall)
+        .where("region is not null")
+        .orderBy(F.desc("m_i"), "region")
+        .limit(1)
     )
+    # variance of the sample mean: the sample variance over n
+    error = F.sqrt(F.try_divide(F.col("v_i"), F.col("n_i") - 1))
+    z = F.when((F.col("n_i") >= 2) & (F.col("v_i") > 0), F.try_divide(F.col("m_i") - F.col("m"), error))
     return (
-        top.crossJoin(F.broadcast(overall))
-        .select("region", "n", z.alias("z_stat"))
+        top.select("region", F.col("n_i").alias("n"), z.alias("z_stat"))
         .withColumn("p_value", F.when(F.col("z_stat").isNotNull(), norm_two_sided_col(F.col("z_stat"))))
         .withColumn("significant", F.when(F.col("p_value").isNotNull(), F.col("p_value") < 0.05))
     )

@@ -28,6 +28,14 @@ def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.prepare_orders(read_order_lines(spark, tables_dir))
 
 
+# What tells the rows of the raw export apart.
+ROW_IDENTITY = ("file_id", "sheet_row")
+
+
+def _identified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.prepare_orders(read_order_lines(spark, tables_dir), keep=ROW_IDENTITY)
+
+
 def _presets(spark: SparkSession, tables_dir: str) -> dict[str, S.SamplePreset]:
     return S.load_presets(read_table(spark, tables_dir, "sample_presets"))
 
@@ -380,11 +388,11 @@ def customer_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded sample of exactly 2,000 prepared orders (fewer only when the table is smaller)."""
-    return S.sample_rows(prepared(spark, tables_dir), 2000, 42)
+    return S.sample_rows(_identified(spark, tables_dir), 2000, 42, identity=ROW_IDENTITY)
 
 
 def _preset(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return S.preset_sample(prepared(spark, tables_dir), _presets(spark, tables_dir)[name])
+    return S.preset_sample(_identified(spark, tables_dir), _presets(spark, tables_dir)[name], ROW_IDENTITY)
 
 
 def discount_margin_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

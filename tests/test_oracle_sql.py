@@ -38,3 +38,11 @@ def test_query_matches_reference_sql(spark, data_root, name, scale):
     ours = getattr(jobs, name)(spark, tables).toPandas()
     theirs = duckdb_frame(tables, reference_sql()[name])
     assert same_rows(ours, theirs) is None
+
+
+@pytest.mark.parametrize("name", ["region_revenue_anova", "top_region_ztest"])
+def test_region_statistics_match_reference_sql(spark, data_root, name):
+    tables = os.path.join(data_root, "sf0.001")
+    theirs = duckdb_frame(tables, getattr(stats, f"{name.upper()}_STATS_SQL"))
+    ours = getattr(jobs, name)(spark, tables).toPandas()[list(theirs.columns)]
+    assert same_rows(ours, theirs) is None
