@@ -19,7 +19,9 @@ from orderlens.operators import ranking as R
 from orderlens.operators import sampling as S
 from orderlens.operators import stats as X
 from orderlens.plans import prepare as P
+from orderlens.plans.scratch import scratch_dir
 from orderlens.sources import workbooks as W
+from orderlens.sources import xlsx
 from orderlens.sources.orders import read_order_lines, read_table
 
 
@@ -499,3 +501,28 @@ def discount_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mismatched_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workbooks whose first-sheet headers do not all match after trimming, before ingest."""
     return W.mismatched_workbooks(*_workbooks(spark, tables_dir))
+
+
+# Workbook files.
+
+
+def xlsx_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell of the landed ``.xlsx`` files; workbooks and unreadable files are stored beside it."""
+    decoded = xlsx.decode_files(read_table(spark, tables_dir, "workbook_files"))
+    return xlsx.store_tables(decoded, scratch_dir(spark, "workbooks"))[1]
+
+
+def workbook_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared orders straight from the landed ``.xlsx`` files, with their file and sheet row.
+
+    Stored beside them are the dropped rows with the reason, the unreadable files and the
+    workbooks whose headers do not all match.
+    """
+    out = scratch_dir(spark, "workbook-orders")
+    workbooks, cells = xlsx.store_tables(xlsx.decode_files(read_table(spark, tables_dir, "workbook_files")), out)
+    W.mismatched_workbooks(workbooks, cells).write.parquet(f"{out}/mismatched_workbooks")
+    xlsx.workbook_orders(workbooks, cells).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    P.cleaning_quarantine(rows.withColumnRenamed("row_num", "sheet_row")).write.parquet(f"{out}/quarantine")
+    P.prepare_orders(rows, keep=("file_id", "row_num")).write.parquet(f"{out}/orders")
+    return spark.read.parquet(f"{out}/orders")

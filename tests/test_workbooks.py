@@ -7,6 +7,7 @@ import pytest
 
 from oracle import duckdb_frame, same_rows
 from orderlens.plans import jobs
+from orderlens.plans.prepare import prepare_orders
 from orderlens.sources import workbooks as W
 from orderlens.sources import xlsx
 from orderlens.schema import SHEET_HEADERS
@@ -109,3 +110,26 @@ def test_stored_cells_match_reference_sql(spark, data_root, name):
     ours = getattr(jobs, name)(spark, tables).toPandas()
     theirs = duckdb_frame(tables, getattr(W, f"{name.upper()}_SQL"))
     assert same_rows(ours, theirs) is None
+
+
+def test_files_to_prepared_orders(spark, tmp_path):
+    """Invented files: one good, one with a sheet named like a number, one cut off."""
+    row = [("s", "O01"), ("d", "2021-03-04T10:20:30"), ("s", "C1"), ("s", "N1"), ("s", "East"), ("s", "Tech"),
+           ("s", "Laptop"), ("n", "1"), ("n", "900"), ("n", "10"), ("s", "S1"), ("s", "Card"),
+           ("s", "Delivered"), ("n", "810"), ("n", "20")]
+    late = [row[0], ("n", "99999999999", 1), *row[2:]]
+    write_xlsx(str(tmp_path / "good.xlsx"), [("Orders", _orders_sheet(HEADERS, [row, late]))])
+    write_xlsx(str(tmp_path / "number.xlsx"), [("007", _orders_sheet(HEADERS, [row]))])
+    (tmp_path / "cut.xlsx").write_bytes((tmp_path / "good.xlsx").read_bytes()[:300])
+    workbooks, cells = xlsx.store_tables(xlsx.decode_workbooks(spark, str(tmp_path)), str(tmp_path / "out"))
+    assert {r.sheet_name for r in cells.select("sheet_name").distinct().collect()} == {"Orders", "007"}
+    bad = spark.read.parquet(str(tmp_path / "out" / "unreadable_files")).collect()
+    assert [os.path.basename(r.file_path) for r in bad] == ["cut.xlsx"] and "BadZipFile" in bad[0].error
+    orders = prepare_orders(xlsx.workbook_orders(workbooks, cells), keep=("file_id", "row_num")).collect()
+    assert [(r.row_num, str(r.order_date)) for r in orders] == [(2, "2021-03-04 10:20:30")] * 2
+
+
+def test_landed_files_all_count(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    orders = jobs.workbook_orders(spark, tables)
+    assert orders.count() == orders.select("file_id", "row_num").distinct().count() > 0
