@@ -30,6 +30,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _UNSEEN = frozenset("script style template noscript head title svg math iframe object canvas audio video button select option textarea datalist".split())
+#: What can stand in a head, whose end tag may be left out: anything else ends it.
+_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Tags that end an open element of the same group when they start.
 _ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 _SCOPES = frozenset("ul ol dl table article section div body main aside nav header footer form blockquote".split())
@@ -83,6 +85,8 @@ class _Blocks(HTMLParser):
             self.text, self.linked, self.bits = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in _HEAD:
+            self.handle_endtag("head")
         if tag not in _INLINE:
             if tag == "br":
                 self.text.append(" ")
@@ -118,6 +122,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         bits = self.open[-1][1]
         if not bits & _UNSEEN_BIT:
             self.text.append(data)

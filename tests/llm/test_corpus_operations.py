@@ -166,6 +166,14 @@ def test_main_text():
     assert extract([None, page, "", "<script>x</script>"]) == ["", "Title & more\n\nFirst bold text.\n\nSecond text.", "", ""]
 
 
+def test_main_text_without_end_of_head():
+    extract = extraction.MainText(extraction.fit_extractor(extraction.labelled_pages()))
+    article = "<article><h1>Title</h1><p>First text of some length.</p></article>"
+    for start in ("<head><title>Name</title><body>", "<head><meta charset=utf-8><noscript><p>no</p></noscript>", "<head><title>Name</title></head>"):
+        assert extract([f"<html>{start}{article}"]) == ["Title\n\nFirst text of some length."]
+    assert [b[0] for b in extraction.blocks("<head><title>Name</title> Plain text")] == ["Plain text"]
+
+
 def test_benchmark_items(spark, nothing):
     rng = random.Random(4)
     items = [say(rng, n) for n in (5, 20, 40, 59)]
