@@ -109,7 +109,10 @@ class _Blocks(HTMLParser):
                 bits |= _MAIN_BIT
             elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value or ""):
                 bits |= _UNSEEN_BIT
-        self.open.append((tag, self.open[-1][1] | bits | _bits(tag, names.strip().lower()[:200])))
+        names = names.strip().lower()
+        # long lists of names seldom repeat and would fill the cache
+        own = _bits(tag, names) if len(names) <= 200 else _bits.__wrapped__(tag, names)
+        self.open.append((tag, self.open[-1][1] | bits | own))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:

@@ -174,6 +174,11 @@ def test_main_text_without_end_of_head():
     assert [b[0] for b in extraction.blocks("<head><title>Name</title> Plain text")] == ["Plain text"]
 
 
+def test_hint_after_many_class_names():
+    page = '<div class="{}sidebar"><p>Text</p></div>'
+    assert extraction.blocks(page.format("xyz " * 100)) == extraction.blocks(page.format(""))
+
+
 def test_benchmark_items(spark, nothing):
     rng = random.Random(4)
     items = [say(rng, n) for n in (5, 20, 40, 59)]
