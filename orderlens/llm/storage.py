@@ -43,3 +43,17 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``; rows without an id stay."""
     return docs.join(small(settle(unwanted.select("doc_id").distinct())), "doc_id", "left_anti").select(*docs.columns)
+
+
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id``: of rows that repeat an id, the last in the order of their columns.
+
+    A missing text comes before any other, so it never replaces one.  Rows without an id stay.
+    """
+    repeated = settle(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    rest = ["text", *(c for c in docs.columns if c not in ("doc_id", "text"))]
+    rows = docs.join(small(repeated), "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct(*rest)).alias("row"))
+    chosen = rows.select(*("doc_id" if c == "doc_id" else F.col("row")[c].alias(c) for c in docs.columns))
+    return without(docs, repeated).unionByName(settle(chosen))

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlens.llm import chat, decontamination, extraction, neardup, phrases, quality, scoring, subwords, suffixes, topk
 
 DOC = "doc_id long, text string, spans int"
@@ -113,6 +114,15 @@ def test_near_duplicates(docs, texts, nothing):
     assert neardup.near_duplicates(nothing).count() == 0
 
 
+def test_repeated_row_keeps_its_text_once(spark):
+    text, other = say(random.Random(6), 80), say(random.Random(7), 80)
+    rows = [(1, text, 1), (1, text, 1), (2, None, 1), (2, other, 1), (None, "no id", 1), (None, "no id", 1)]
+    docs = spark.createDataFrame(rows, DOC)
+    for stage in (corpus_pipeline.near_duplicate, corpus_pipeline.repeated_strings):
+        docs = stage(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == [(0, "no id"), (0, "no id"), (1, text), (2, other)]
+
+
 def test_exact_top_k(spark):
     rng = np.random.default_rng(5)
     values = np.round(rng.normal(0, 0.3, (300, 6)), 2)
