@@ -1,24 +1,19 @@
 """Documents that contain benchmark items, found with DataFrame operations only.
 
-A document is read in windows as long as a benchmark item.  Windows that share a five-word
-shingle with an item get a 64-bit SimHash, and a multi-index search finds every item of that
-length whose fingerprint is within a fixed Hamming distance: two fingerprints that differ in at
-most 15 bits agree in at least one of 16 blocks.  The exact similarity of the weighted shingles
-then decides.
+A document is read in windows as long as a benchmark item, wherever it shares a five-word shingle
+with one.  Joining the shingles of each window with those of all items of its length gives the
+exact number they share, so every such pair is decided by its exact similarity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.storage import settle, small
 
 SHINGLE = 5
 SIMILARITY = 0.75
-RADIUS = 15
-BLOCKS = RADIUS + 1
-BLOCK_BITS = 64 // BLOCKS
 
 
 def _words(df: DataFrame) -> DataFrame:
@@ -38,42 +33,6 @@ def _shingles(df: DataFrame, *keep: str) -> DataFrame:
     return places.where(F.col("at") <= F.size("words") - SHINGLE).select(*keep, "at", F.xxhash64(*word).alias("shingle"))
 
 
-def _shingle_list(words: Column) -> Column:
-    """The five-word shingles of a short word list."""
-    return F.transform(
-        F.sequence(F.lit(1), F.size(words) - SHINGLE + 1), lambda at: F.xxhash64(F.slice(words, at, F.lit(SHINGLE)))
-    )
-
-
-def _fingerprint(words: Column) -> Column:
-    """The SimHash of some words: per bit, the majority over the hashes of all words."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    ones = lambda bit: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit))
-    majority = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda bit: (2 * ones(bit) > F.size(words)).cast("long"))
-    return F.aggregate(majority, F.lit(0).cast("long"), lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(bit))
-
-
-def _blocks(fingerprint: str) -> Column:
-    mask = (1 << BLOCK_BITS) - 1
-    return F.explode_outer(
-        F.array(
-            *(
-                F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(fingerprint, k * BLOCK_BITS).bitwiseAND(F.lit(mask)).alias("bits"))
-                for k in range(BLOCKS)
-            )
-        )
-    )
-
-
-def _similarity(one: str, other: str) -> Column:
-    """Weighted Jaccard similarity: shared shingles over all, each as often as it occurs."""
-    times = lambda shingles, s: F.size(F.filter(shingles, lambda x: x == s))
-    shared = F.aggregate(
-        F.array_intersect(one, other), F.lit(0), lambda n, s: n + F.least(times(one, s), times(other, s))
-    )
-    return shared / (F.size(one) + F.size(other) - shared)
-
-
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, start, similarity)`` for each document and item it contains.
 
@@ -85,7 +44,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = settle(
         _words(benchmark.where("item_id is not null").select("item_id", "text").distinct())
         .where(F.size("words") >= SHINGLE)
-        .select("item_id", "words", F.size("words").alias("length"))
+        .select("item_id", "words", F.size("words").alias("length"), F.monotonically_increasing_id().alias("item"))
     )
     places = _shingles(items, "length").withColumnRenamed("at", "place").distinct()
     texts = _words(docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
@@ -103,33 +62,25 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         texts.join(small(windows), "doc_id")
         .select("doc_id", "words", F.explode_outer("windows").alias("w"))
         .select("doc_id", "words", "w.*")
-        .select("doc_id", "length", first.alias("start"), cut.alias("words"))
+        .select("doc_id", "length", first.alias("start"), cut.alias("words"), F.monotonically_increasing_id().alias("window"))
     )
-    seen = settle(cuts.where(F.size("words") >= SHINGLE).withColumn("fingerprint", _fingerprint(F.col("words"))))
-    known = settle(items.withColumnsRenamed({"words": "item"}).withColumn("known", _fingerprint(F.col("item"))))
-    pairs = settle(
-        seen.select("*", _blocks("fingerprint").alias("b"))
-        .select("*", "b.*")
-        .join(known.select("*", _blocks("known").alias("b")).select("*", "b.*").drop("b"), ["length", "block", "bits"])
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("known"))) <= RADIUS)
-        .where(F.col("block") == _first_equal("fingerprint", "known"))
-        .select("doc_id", "item_id", "start", _shingle_list(F.col("words")).alias("one"), _shingle_list(F.col("item")).alias("other"))
+    held = _shingles(items, "item_id", "item", "length").groupBy("item_id", "item", "length", "shingle").agg(F.count("*").alias("times"))
+    size = F.size("words") - SHINGLE + 1
+    pair = ["window", "item", "doc_id", "item_id", "start", "n"]
+    shared = (
+        _shingles(cuts.withColumn("n", size + F.col("length") - SHINGLE + 1), "window", "doc_id", "start", "length", "n")
+        .join(small(settle(held)), ["length", "shingle"])
+        .groupBy(*pair, "shingle", "times")
+        .agg(F.least(F.count("*"), "times").alias("shared"))
+        .groupBy(*pair)
+        .agg(F.sum("shared").alias("shared"))
     )
-    best = F.max(F.struct(_similarity("one", "other").alias("similarity"), (-F.col("start")).alias("at")))
+    found = shared.withColumn("similarity", F.col("shared") / (F.col("n") - F.col("shared"))).where(F.col("similarity") >= SIMILARITY)
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("at")))
     return (
-        pairs.groupBy("doc_id", "item_id")
+        found.groupBy("doc_id", "item_id")
         .agg(best.alias("best"))
         .select("doc_id", "item_id", (-F.col("best.at")).alias("start"), "best.similarity")
-        .where(F.col("similarity") >= SIMILARITY)
-    )
-
-
-def _first_equal(one: str, other: str) -> Column:
-    """The first block in which two fingerprints agree, so that a pair is checked once."""
-    differ = F.col(one).bitwiseXOR(F.col(other))
-    mask = (1 << BLOCK_BITS) - 1
-    return F.coalesce(
-        *(F.when(F.shiftrightunsigned(differ, k * BLOCK_BITS).bitwiseAND(F.lit(mask)) == 0, F.lit(k)) for k in range(BLOCKS))
     )
 
 

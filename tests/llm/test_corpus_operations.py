@@ -203,6 +203,16 @@ def test_benchmark_items(spark, nothing):
     assert decontamination.find_benchmark_items(nothing, benchmark).count() == 0
 
 
+def test_benchmark_items_at_the_edge_of_similarity(spark):
+    rng = random.Random(9)
+    items = [say(rng, 39) for _ in range(400)]
+    # 5 of 35 shingles differ, which leaves 30 of 40
+    texts = [" ".join(item.split()[:34]) + " " + say(rng, 5, "mnopqrst") for item in items]
+    docs, benchmark = (spark.createDataFrame(list(enumerate(t)), f"{key} long, text string") for t, key in ((texts, "doc_id"), (items, "item_id")))
+    got = {(r.doc_id, r.item_id, r.start, r.similarity) for r in decontamination.find_benchmark_items(docs, benchmark).collect()}
+    assert got == {(k, k, 0, 0.75) for k in range(400)}
+
+
 def test_word_scores(docs, texts, nothing):
     got = {r.doc_id: r for r in scoring.score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
     fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
