@@ -3,15 +3,14 @@
 Documents are compared as sets of distinct five-word shingles.  Equal sets are folded into
 one class first, so a group of copies costs one row however large it is.  Each class gets a
 one-permutation sketch: the smallest shingle hash in each of 128 bins, empty bins borrowing
-by optimal densification.  Bands of the sketch form buckets, and a bucket of n classes gives
-at most 2n candidate links, from its two hubs to the others.  Every candidate is confirmed
-on the full sets.  Where a bucket still holds several groups, two members outside the main group
-become the next hubs and are compared with all others, until a turn finds no new link.
+by optimal densification.  Bands of the sketch form buckets.  Two hubs of each bucket are first
+compared with its other members, which gathers most copies in few groups.  Where a bucket still
+holds several groups, every member outside the largest one is compared with all others, in blocks
+of bounded size.  All comparisons use the full sets, so no link inside a bucket is lost.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +26,9 @@ SHINGLE = 5
 PERCENT = 75
 BINS = 128
 BAND_ROWS = 4
+#: Size of the blocks in which members of a bucket are compared: shingles, plus a share per member.
+BLOCK = 1 << 18
+MEMBER = 256
 _BOUNDS = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
 
 
@@ -102,6 +104,75 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _overlaps(sets: list[np.ndarray], rare: int = 32, width: int = 4096) -> np.ndarray:
+    """How many values each two sets share, for each row and the rows after it."""
+    values, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(values, kind="stable")
+    values, row = values[order], row[order]
+    _, column, times = np.unique(values, return_inverse=True, return_counts=True)
+    shared = np.zeros((len(sets), len(sets)))
+    often = times[column] > rare
+    rows, columns = row[often], np.unique(column[often], return_inverse=True)[1]
+    for start in range(0, int(columns.max(initial=-1)) + 1, width):
+        a, b = np.searchsorted(columns, (start, start + width))
+        held = np.zeros((len(sets), width), np.float32)
+        held[rows[a:b], columns[a:b] - start] = 1
+        shared += held @ held.T
+    values, row = values[~often], row[~often]
+    for step in range(1, rare):
+        same = values[step:] == values[:-step]
+        if not same.any():
+            break
+        np.add.at(shared, (row[:-step][same], row[step:][same]), 1)
+    return np.triu(shared, 1)
+
+
+def _compare(members: pa.Table) -> pa.Table:
+    """Compare all members of different groups; linked ones hang on the first of them."""
+    ids, group = members["class_id"].to_numpy(), members["component"].to_numpy()
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in members["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    shared = _overlaps(sets)
+    linked = (100 * shared >= PERCENT * (sizes[:, None] + sizes - shared)) & (group[:, None] != group)
+    linked |= linked.T
+    left, found = linked.any(axis=0), []
+    while left.any():
+        first = int(left.argmax())
+        reached, new = np.zeros(len(ids), bool), np.arange(len(ids)) == first
+        while new.any():
+            reached |= new
+            new = linked[new].any(axis=0) & ~reached
+        left &= ~reached
+        found.append((np.full(reached.sum(), ids[first]), ids[reached]))
+    a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+    return pa.table({"a": a, "b": b})
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Deal the members of buckets with several groups into pairs of blocks ``(bucket, i, j)``.
+
+    The largest group has blocks of its own, which meet only those of the other members.
+    """
+    weight, mark = F.col("n_shingles") + MEMBER, F.xxhash64("class_id")
+    groups = rows.groupBy("bucket", "component").agg(F.sum(weight).alias("w"), F.count("*").alias("n"), F.bit_xor(mark).alias("mark"))
+    buckets = groups.groupBy("bucket").agg(
+        F.max(F.struct("w", "component")).alias("main"), F.sum("w").alias("w"), F.sum("n").alias("n"), F.count("*").alias("groups"), F.bit_xor("mark").alias("mark")
+    )
+    # the two hubs have met all others, which settles three members; equal buckets are compared once
+    mixed = buckets.where("groups > 1 and n > 3").groupBy("mark", "n", "w", "main").agg(F.min("bucket").alias("bucket"))
+    mixed = mixed.select(
+        "bucket",
+        F.col("main.component").alias("main"),
+        F.ceil((F.col("w") - F.col("main.w")) / BLOCK).alias("others"),
+        F.ceil(F.col("main.w") / BLOCK).alias("mains"),
+    )
+    inside = F.col("component") == F.col("main")
+    own = F.when(inside, F.col("others") + F.pmod(mark, "mains")).otherwise(F.pmod(mark, "others"))
+    last = F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    dealt = rows.join(mixed, "bucket").select("class_id", "component", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("met"))
+    return dealt.select("class_id", "component", "bucket", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of 0.75 or more.
 
@@ -119,7 +190,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["digest", "digest2", "n_shingles"]
     classes = usable.groupBy(*same).agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("class_id"))
     classes = settle(classes)
-    rows = classes.select("class_id", F.explode("bands").alias("bucket"))
+    rows = classes.select("class_id", "n_shingles", F.explode("bands").alias("bucket")).distinct()
     rank = F.struct(F.xxhash64("class_id").alias("r"), F.col("class_id").alias("id"))
     hubs = rows.groupBy("bucket").agg(F.min(rank)["id"].alias("low"), F.max(rank)["id"].alias("high")).where("low <> high")
     rows = settle(rows.join(hubs, "bucket"))
@@ -130,24 +201,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["doc_id"])
     )
 
-    def confirmed(candidates: DataFrame) -> DataFrame:
-        pairs = candidates.select(F.least("class_id", "hub").alias("a"), F.greatest("class_id", "hub").alias("b"))
-        pairs = pairs.where("a <> b").distinct().join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        return settle(pairs.mapInArrow(_confirm, "a long, b long"))
-
-    links = confirmed(rows.select("class_id", F.explode(F.array("low", "high")).alias("hub")))
-    groups = components(links).toDF("class_id", "component")
-    for turn in itertools.count():
-        named = rows.select("class_id", "bucket").join(groups, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
-        apart = named.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main <> other")
-        # groups only ever merge, so a bucket that holds a single one is done for good
-        rows = settle(named.join(apart.select("bucket", "main"), "bucket"))
-        rank = F.struct(F.xxhash64("class_id", F.lit(turn)), F.col("class_id").alias("id"), F.col("component").alias("own"))
-        hubs = rows.where("component <> main").groupBy("bucket").agg(F.array(F.min(rank), F.max(rank)).alias("hubs"))
-        tried = rows.join(hubs, "bucket").select("class_id", "component", F.explode("hubs").alias("hub"))
-        more = confirmed(tried.where("component <> hub.own").select("class_id", F.col("hub.id").alias("hub")))
-        if more.isEmpty():
-            break
+    pairs = rows.select("class_id", F.explode(F.array("low", "high")).alias("hub"))
+    pairs = pairs.select(F.least("class_id", "hub").alias("a"), F.greatest("class_id", "hub").alias("b")).where("a <> b").distinct()
+    pairs = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    groups = settle(components(pairs.mapInArrow(_confirm, "a long, b long")).toDF("class_id", "component"))
+    named = rows.select("class_id", "n_shingles", "bucket").join(groups, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
+    members = _blocks(settle(named)).join(sets.withColumnRenamed("doc_id", "class_id"), "class_id")
+    more = settle(members.groupBy("bucket", "i", "j").applyInArrow(_compare, "a long, b long"))
+    if not more.isEmpty():
         # the groups so far are stars already, which leaves little to contract
         groups = components(groups.toDF("a", "b").unionByName(more)).toDF("class_id", "component")
     named = classes.drop("bands").join(groups, "class_id", "left")

@@ -5,6 +5,7 @@ All texts, pages and chats are made up for the tests.
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -114,6 +115,31 @@ def test_near_duplicates(docs, texts, nothing):
     assert neardup.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_among_many_variants(spark):
+    rng = random.Random(12)
+    base, texts = say(rng, 200).split(), []
+    for _ in range(600):
+        words = list(base)
+        for at in rng.sample(range(200), 5):
+            words[at] = say(rng, 1, "mnopqrst")
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 5]) for i in range(196)} for w in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for a, b in itertools.combinations(root[:], 2):
+        if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    got = neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(root))
+
+
+def test_overlaps_of_rare_and_common_values():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.zipf(1.3, 60) % 5000).astype(np.uint64) for _ in range(90)]
+    want = [[len(np.intersect1d(a, b)) if j > i else 0 for j, b in enumerate(sets)] for i, a in enumerate(sets)]
+    assert neardup._overlaps(sets, rare=8, width=16).tolist() == want
+
+
 def test_repeated_row_keeps_its_text_once(spark):
     text, other = say(random.Random(6), 80), say(random.Random(7), 80)
     rows = [(1, text, 1), (1, text, 1), (2, None, 1), (2, other, 1), (None, "no id", 1), (None, "no id", 1)]
