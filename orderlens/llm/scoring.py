@@ -203,6 +203,16 @@ def _ranked(texts: pa.Array, known: Words) -> tuple[np.ndarray, np.ndarray, np.n
     return found, starts, at, ranks
 
 
+def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts of all tasks for each part of the tables."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for k, data in zip(batch.column("part").to_pylist(), batch.column("data"), strict=True):
+            sums[k] = sums.get(k, 0) + np.frombuffer(data.as_buffer(), np.int64)
+    for k, part in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], names=["part", "data"])
+
+
 def _count_contexts(train: DataFrame, known: Words) -> list[np.ndarray]:
     """How often each bit was 0 and 1 in every slot, over all training texts.
 
@@ -212,28 +222,19 @@ def _count_contexts(train: DataFrame, known: Words) -> list[np.ndarray]:
     size = 1 << SLOT_BITS + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((3, size), np.int32)
+        tables = np.zeros((3, size), np.int64)
         for batch in pieces(batches, size=2 << 20):
             _, starts, _, ranks = _ranked(batch.column("text"), shared.value)
             cells = [[2 * slot + bit for slot in slots] for _, _, bit, slots in _bits(ranks, starts)]
             for table, column in zip(tables, zip(*cells, strict=True), strict=True):
-                table += np.bincount(np.concatenate(column), minlength=size).astype(np.int32)
+                table += np.bincount(np.concatenate(column), minlength=size)
         for k, part in enumerate(tables.reshape(PARTS, -1)):
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], names=["part", "data"])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for k, data in zip(batch.column("part").to_pylist(), batch.column("data").to_pylist(), strict=True):
-                sums[k] = sums.get(k, 0) + np.frombuffer(data, np.int32).astype(np.int64)
-        for k, part in sums.items():
-            part = np.minimum(part, np.iinfo(np.int32).max).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], names=["part", "data"])
-
     tasks = train.sparkSession.sparkContext.defaultParallelism
-    parts = train.coalesce(tasks).mapInArrow(count, "part int, data binary").repartition(PARTS, "part").mapInArrow(add, "part int, data binary").toArrow()
+    parts = train.coalesce(tasks).mapInArrow(count, "part int, data binary").repartition(PARTS, "part").mapInArrow(_add_parts, "part int, data binary").toArrow()
     parts = parts.sort_by("part")
-    tables = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in parts["data"]]) if len(parts) else np.zeros(3 * size, np.int32)
+    tables = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in parts["data"]]) if len(parts) else np.zeros(3 * size, np.int64)
     return list(tables.reshape(3, size))
 
 
