@@ -190,6 +190,11 @@ def _f_sf_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     return _vectorise(f_sf, f, d1, d2)
 
 
+@F.pandas_udf(T.DoubleType())
+def _chi2_sf_udf(x: pd.Series, k: pd.Series) -> pd.Series:
+    return _vectorise(lambda v, d: chi2_sf(v, int(d)), x, k)
+
+
 @F.pandas_udf(T.DoubleType())
 def _norm_two_sided_udf(z: pd.Series) -> pd.Series:
     return _vectorise(lambda v: 2.0 * norm_sf(abs(v)), z)
@@ -220,6 +225,11 @@ def f_sf_col(f: Column, d1: Column, d2: Column) -> Column:
     return _f_sf_udf(f.cast("double"), d1.cast("double"), d2.cast("double"))
 
 
+def chi2_sf_col(x: Column, k: Column) -> Column:
+    """Column: upper tail of the chi-squared distribution."""
+    return _chi2_sf_udf(x.cast("double"), k.cast("double"))
+
+
 def norm_two_sided_col(z: Column) -> Column:
     """Column: two-sided standard normal tail ``2 (1 - Phi(|z|))``."""
     return _norm_two_sided_udf(z.cast("double"))

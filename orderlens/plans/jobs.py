@@ -1,8 +1,8 @@
 """Runnable jobs: each reads the stored tables under a folder and returns its result.
 
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds one Parquet table per
-name (``order_lines.parquet``, ``workbooks.parquet`` ...).  Jobs are lazy: they build the
-plan and return the DataFrame; nothing is collected.
+name (``order_lines.parquet``, ``workbooks.parquet`` ...).  Most jobs only build the plan; those
+that write tables or fit a model first run what that takes, and say so.
 """
 
 from __future__ import annotations
@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.formatting import kpi_labels as _kpi_labels
 from orderlens.operators import aggregates as A
+from orderlens.operators import customers as C
+from orderlens.operators import demand
 from orderlens.operators import distribution as D
 from orderlens.operators import hierarchy as H
 from orderlens.operators import profile as PR
 from orderlens.operators import ranking as R
+from orderlens.operators import ranktests
 from orderlens.operators import sampling as S
 from orderlens.operators import stats as X
 from orderlens.plans import prepare as P
 from orderlens.plans.scratch import scratch_dir
+from orderlens.schema import LINEAGE_COLUMNS
+from orderlens.sources import current
 from orderlens.sources import workbooks as W
 from orderlens.sources import xlsx
 from orderlens.sources.orders import read_order_lines, read_table
@@ -376,8 +381,10 @@ def quantity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discount_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Histogram of discount with automatically chosen bins."""
-    return D.discount_distribution(prepared(spark, tables_dir))
+    """Histogram of discount with automatically chosen bins; the density drawn beside it is stored as ``density``."""
+    orders = prepared(spark, tables_dir)
+    D.discount_density(orders).write.parquet(f"{scratch_dir(spark, 'discount-distribution')}/density")
+    return D.discount_distribution(orders)
 
 
 def customer_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -465,9 +472,15 @@ def ols_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.ols_fit(prepared(spark, tables_dir))
 
 
-def discount_margin_trendline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least-squares line of margin on discount over the scatter's sample."""
-    return X.trendline(discount_margin_sample(spark, tables_dir))
+def discount_margin_trendline(spark: SparkSession, tables_dir: str, n: int | None = 2000, seed: int = 42) -> DataFrame:
+    """Least-squares line of margin on discount over a seeded sample of ``n`` orders, or over all if None.
+
+    The defaults give the sample behind the discount-margin scatter.
+    """
+    orders = _identified(spark, tables_dir)
+    if n is not None:
+        orders = S.sample_rows(orders, n, seed, list(_presets(spark, tables_dir)["discount_margin"].columns), identity=ROW_IDENTITY)
+    return X.trendline(orders)
 
 
 def qq_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -490,7 +503,7 @@ def statistical_tests_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def discount_margin_trendline_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The discount-margin line fitted on every prepared row instead of the scatter's sample."""
-    return X.trendline(prepared(spark, tables_dir))
+    return discount_margin_trendline(spark, tables_dir, n=None)
 
 
 def discount_density(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -503,6 +516,59 @@ def mismatched_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.mismatched_workbooks(*_workbooks(spark, tables_dir))
 
 
+def revenue_kde_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue density of every product category on one shared grid, for overlaid curves."""
+    return D.revenue_kde_grouped(prepared(spark, tables_dir))
+
+
+def region_revenue_rank_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kruskal-Wallis and pairwise Mann-Whitney tests of revenue between regions, for skewed revenue."""
+    return ranktests.rank_tests(prepared(spark, tables_dir))
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly demand of each product for the next year, with a backtest on the last one, to plan stock."""
+    return demand.demand_forecast(prepared(spark, tables_dir))
+
+
+# Customers and current orders.
+
+
+def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current version of every order, so that resent rows count no revenue twice.
+
+    Lands all export files in a new store, writes the current orders beside it and returns them.
+    """
+    out = scratch_dir(spark, "current-orders")
+    orders = P.prepare_orders(read_order_lines(spark, tables_dir), keep=tuple(LINEAGE_COLUMNS))
+    current.land_orders(orders, f"{out}/versions")
+    current.read_current(spark, f"{out}/versions").write.parquet(f"{out}/current")
+    return spark.read.parquet(f"{out}/current")
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer scored by recency, frequency and monetary value, to choose whom to address."""
+    return C.rfm_scores(prepared(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by the quarter of their first order: how many return in later quarters, and revenue."""
+    return C.cohort_retention(prepared(spark, tables_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected purchases and value of each customer in the next year.
+
+    Fits the purchase model first and stores its parameters and log-likelihood as ``parameters``.
+    """
+    histories = C.purchase_histories(prepared(spark, tables_dir))
+    model = C.fit_purchase_model(histories)
+    fields = "r double, alpha double, a double, b double, log_likelihood double"
+    parameters = spark.createDataFrame([model] if model else [], fields)
+    parameters.write.parquet(f"{scratch_dir(spark, 'lifetime-value')}/parameters")
+    return C.lifetime_values(histories, model)
+
+
 # Workbook files.
 
 

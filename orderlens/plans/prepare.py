@@ -327,11 +327,11 @@ def _parsed_select_sql() -> str:
 
 
 # Reference SQL (DuckDB) for the parsed export, one row per raw row, with lineage.
-PARSED_ORDERS_SQL = f"SELECT file_id, sheet_row,\n  {_parsed_select_sql()}\nFROM order_lines"
+PARSED_ORDERS_SQL = f"SELECT file_id, sheet_row, loaded_at,\n  {_parsed_select_sql()}\nFROM order_lines"
 
-# Reference SQL (DuckDB) for the prepared order table.
-PREPARED_ORDERS_SQL = f"""
-SELECT {', '.join(c for c in SHEET_COLUMNS)},
+# Reference SQL (DuckDB) for the prepared order table with the file, row and landing time of each order.
+LANDED_ORDERS_SQL = f"""
+SELECT file_id, sheet_row, loaded_at, {', '.join(c for c in SHEET_COLUMNS)},
   CAST(year(order_date) AS INTEGER) AS year,
   CAST(month(order_date) AS INTEGER) AS month,
   CAST(year(order_date) AS VARCHAR) || 'Q' || CAST(quarter(order_date) AS VARCHAR) AS quarter,
@@ -343,6 +343,9 @@ FROM ({PARSED_ORDERS_SQL}) parsed
 WHERE order_date IS NOT NULL AND total_sales IS NOT NULL
 """
 
+# Reference SQL (DuckDB) for the prepared order table.
+PREPARED_ORDERS_SQL = f"SELECT {', '.join(PREPARED_COLUMNS)} FROM ({LANDED_ORDERS_SQL}) landed"
+
 
 def with_prepared(sql: str) -> str:
     """Prefix a query over ``prepared`` with the SQL form of the preparation as a CTE."""

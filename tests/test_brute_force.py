@@ -173,3 +173,26 @@ def test_ztest_and_anova_against_pandas(spark, tables, prepared):
     f = (ssb / (k - 1)) / (ssw / (n - k))
     a = jobs.region_revenue_anova(spark, tables).first()
     assert math.isclose(a["f_stat"], f, rel_tol=1e-9) and (a["df_between"], a["df_within"]) == (k - 1, n - k)
+
+
+def test_grouped_revenue_kde(spark, tables, prepared):
+    got = jobs.revenue_kde_grouped(spark, tables).toPandas()
+    rows = prepared[np.isfinite(prepared["revenue"])].dropna(subset=["product_category"])
+    grid = rows["revenue"].min() + np.arange(500) * (rows["revenue"].max() - rows["revenue"].min()) / 500
+    for category, part in rows.groupby("product_category"):
+        v = part["revenue"].to_numpy()
+        mine = got[got["product_category"] == category].sort_values("point")
+        if len(v) < 2 or v.min() == v.max():
+            assert mine.empty
+        else:
+            assert np.allclose(mine["x"], grid)
+            assert np.allclose(mine["density"], kde(v, grid, v.std(ddof=1) * len(v) ** -0.2), rtol=1e-9, atol=1e-15)
+
+
+def test_trendline_parameters(spark, tables, prepared):
+    pairs = prepared.dropna(subset=["discount_pct", "profit_margin"])
+    whole = jobs.discount_margin_trendline(spark, tables, n=None).first()
+    assert whole.n == len(pairs)
+    assert np.allclose((whole.slope, whole.intercept), np.polyfit(pairs["discount_pct"], pairs["profit_margin"], 1))
+    one, two = (jobs.discount_margin_trendline(spark, tables, n=500, seed=s).first() for s in (1, 2))
+    assert one.n <= 500 and one.slope != two.slope

@@ -6,10 +6,11 @@ import os
 import pytest
 
 from oracle import duckdb_frame, same_rows
-from orderlens.operators import aggregates, distribution, hierarchy, profile, ranking, stats
+from orderlens.operators import aggregates, customers, distribution, hierarchy, profile, ranking, ranktests, stats
 from orderlens.plans import jobs, prepare
+from orderlens.sources import current
 
-MODULES = [prepare, aggregates, hierarchy, ranking, profile, distribution, stats]
+MODULES = [prepare, aggregates, hierarchy, ranking, profile, distribution, stats, customers, current]
 
 
 def reference_sql() -> dict[str, str]:
@@ -46,3 +47,10 @@ def test_region_statistics_match_reference_sql(spark, data_root, name):
     theirs = duckdb_frame(tables, getattr(stats, f"{name.upper()}_STATS_SQL"))
     ours = getattr(jobs, name)(spark, tables).toPandas()[list(theirs.columns)]
     assert same_rows(ours, theirs) is None
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_rank_statistics_match_reference_sql(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    theirs = duckdb_frame(tables, ranktests.REGION_REVENUE_RANK_TESTS_STATS_SQL)
+    assert same_rows(jobs.region_revenue_rank_tests(spark, tables).toPandas()[list(theirs.columns)], theirs) is None

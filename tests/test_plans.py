@@ -7,6 +7,7 @@ import re
 import pytest
 from duckdb import connect
 
+from orderlens.operators.distribution import discount_density, margin_violins, revenue_kde
 from orderlens.plans import jobs
 from orderlens.sources.orders import read_order_lines
 
@@ -39,3 +40,21 @@ def test_column_profile_counts(spark, data_root):
         for r in got:
             query = f"select count(*), count(*) - count({r.column_name}), count(distinct {r.column_name}) from '{folder}/order_lines.parquet'"
             assert db.sql(query).fetchall() == [(r.rows, r.nulls, r.distinct_values)]
+
+
+def test_densities_never_join_values_on_the_group_alone(spark, data_root):
+    orders = jobs.prepared(spark, f"{data_root}/sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for density in (revenue_kde, margin_violins, discount_density):
+            spread = re.search(r"explode\(sequence\([^\n]*greatest.*?Join \[(.*?)\]", _plan(density(orders)), re.S)
+            assert "_part" in spread.group(1)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_table_shape_values(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    raw = read_order_lines(spark, folder)
+    want = [(k, name, kind, raw.count(), len(raw.columns)) for k, (name, kind) in enumerate(raw.dtypes, start=1)]
+    assert [tuple(r) for r in jobs.table_shape(spark, folder).collect()] == want

@@ -1,7 +1,10 @@
 """Workbook ingest, catalog and header audit, over hand-written .xlsx files and the stored cells."""
 
+import datetime
+import io
 import os
 import tempfile
+import zipfile
 
 import pytest
 
@@ -133,3 +136,22 @@ def test_landed_files_all_count(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     orders = jobs.workbook_orders(spark, tables)
     assert orders.count() == orders.select("file_id", "row_num").distinct().count() > 0
+
+
+def test_any_damage_is_reported_and_the_others_go_on(spark, tmp_path):
+    write_xlsx(str(tmp_path / "good.xlsx"), [("Orders", {(1, 1): ("s", "x")})])
+    good = (tmp_path / "good.xlsx").read_bytes()
+    damaged = {}
+    # deliberately broken copies: a number format without an id, a sheet whose relation is missing, no archive, no bytes
+    for name, old, new in (("format", b'numFmtId="164" formatCode', b"formatCode"), ("relation", b'Id="rId1"', b'Id="none"')):
+        with zipfile.ZipFile(io.BytesIO(good)) as source, zipfile.ZipFile(tmp_path / f"{name}.zip", "w") as copy:
+            for part in source.namelist():
+                copy.writestr(part, source.read(part).replace(old, new))
+        damaged[name] = (tmp_path / f"{name}.zip").read_bytes()
+    contents = [good, *damaged.values(), b"no archive", None]
+    landed = datetime.datetime(2024, 1, 1)
+    files = spark.createDataFrame([(k, f"{k}.xlsx", landed, c) for k, c in enumerate(contents)], "file_id long, file_path string, modified_at timestamp, content binary")
+    decoded = xlsx.decode_files(files)
+    bad = {r.file_id: r.error for r in xlsx.unreadable_files(decoded).collect()}
+    assert {1, 3, 4} <= set(bad) and all(bad.values()) and 0 not in bad
+    assert [r.value for r in xlsx.split_decoded(decoded)[1].where("file_id = 0").collect()] == ["x"]
