@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.crf import Crf, train
+from orderlens.llm.storage import settle
 from orderlens.llm.textbytes import pieces, words
 
 TRAINING_DOCS = 4000
+LONGEST_TRAINING = 1 << 18
 ACCEPT = 0.7
 
 _KINDS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", ".,;:?'\"()-", "!#$%&*+/<=>@[\\]^_`{|}~")
@@ -78,24 +80,27 @@ class QualityModel(NamedTuple):
     slope: float
     offset: float
 
-    def evidence(self, texts: pa.Array) -> np.ndarray:
+    def evidence(self, features: np.ndarray, size: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log-odds of the length-weighted mean probability that a line is good."""
-        features, size, lengths = line_features(texts)
         firsts = np.cumsum(lengths) - lengths
         good = np.add.reduceat(self.lines.marginals(features, lengths) * (size + 1), firsts)
         share = np.clip(good / np.add.reduceat(size + 1, firsts), 1e-4, 1 - 1e-4)
         return np.log(share / (1 - share))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * self.evidence(texts) + self.offset)))
+        return 1 / (1 + np.exp(-(self.slope * self.evidence(*line_features(texts)) + self.offset)))
 
 
 def fit(texts: pa.Array, labels: np.ndarray) -> QualityModel:
-    """Train on labelled texts; every line starts from its document's label."""
-    features, _, lengths = line_features(texts)
+    """Train on labelled texts; every line starts from its document's label.
+
+    Features are taken from about 1 MB of text at a time, as they are when scoring.
+    """
+    parts = pieces(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]))
+    features, size, lengths = (np.concatenate(c) for c in zip(*(line_features(p.column("text")) for p in parts), strict=True))
     model = QualityModel(train(features, np.repeat(labels, lengths), lengths), 1.0, 0.0)
     curve = np.zeros(2)
-    seen = np.stack([model.evidence(texts), np.ones(len(labels))], axis=1)
+    seen = np.stack([model.evidence(features, size, lengths), np.ones(len(labels))], axis=1)
     for _ in range(25):  # Newton's method, slightly damped so that separable labels stay finite
         p = 1 / (1 + np.exp(-seen @ curve))
         curve += np.linalg.solve((seen.T * (p * (1 - p))) @ seen + 0.1 * np.eye(2), seen.T @ (labels - p) - 0.1 * curve)
@@ -110,20 +115,18 @@ def held_out(doc_id: str) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> QualityModel:
     """Train on at most ``training_docs`` labelled documents outside the held-out quarter.
 
-    The documents are chosen by a hash of their id and used whole.
+    The documents are chosen by a hash of their id, from the id columns alone, and used whole; one
+    over ``LONGEST_TRAINING`` bytes is passed over.  Without any, a ValueError says so.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out("doc_id"))
         .groupBy("doc_id")
         .agg(F.max("quality").alias("quality"))
     )
-    rows = (
-        docs.select("doc_id", "text")
-        .join(chosen, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(training_docs)
-        .toArrow()
-    )
+    order = F.xxhash64("doc_id"), "doc_id"
+    ids = settle(docs.select("doc_id").distinct().join(chosen, "doc_id").orderBy(*order).limit(training_docs))
+    texts = docs.select("doc_id", "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= LONGEST_TRAINING)
+    rows = texts.join(F.broadcast(ids), "doc_id").orderBy(*order).limit(training_docs).toArrow()
     if not len(rows):
         raise ValueError("no labelled document to learn from")
     return fit(rows["text"].combine_chunks(), rows["quality"].to_numpy().astype(np.int64))
