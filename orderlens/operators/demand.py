@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.plans.prepare import with_prepared
 from orderlens.plans.scratch import stored
 
 # Tasks carry this module's Python code with them, so workers need no installed copy.
@@ -116,3 +117,41 @@ def demand_forecast(orders: DataFrame) -> DataFrame:
     year, month = F.floor(F.col("at") / YEAR), F.col("at") % YEAR + 1
     label = F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
     return found.select("product_name", "phase", label.alias("year_month"), "actual", "predicted")
+
+
+def price_elasticity(orders: DataFrame) -> DataFrame:
+    """How a product's monthly demand reacts to its price: slope of log demand on log price.
+
+    A month's price is the mean over the units sold.  Slope and standard error are NULL with under
+    three months or where the highest monthly price is less than 0.01% above the lowest.
+    """
+    quantity, price = F.col("quantity_sold"), F.col("unit_price")
+    usable = [F.col("product_name").isNotNull(), *(test for c in (quantity, price) for test in (c > 0, c < float("inf")))]
+    sold = orders
+    for test in usable:
+        sold = sold.where(test)
+    months = sold.groupBy("product_name", "year_month").agg(F.sum(quantity).alias("demand"), F.sum(quantity * price).alias("paid"))
+    months = months.select("product_name", F.log("demand").alias("y"), F.log(F.col("paid") / F.col("demand")).alias("x"))
+    sums = months.groupBy("product_name").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_syy("y", "x").alias("syy"),
+        (F.max("x") - F.min("x")).alias("span"),
+    )
+    fitted = (F.col("months") >= 3) & (F.exp("span") - 1 >= 1e-4)
+    slope = F.try_divide("sxy", "sxx")
+    left = F.greatest(F.col("syy") - slope * F.col("sxy"), F.lit(0.0))
+    error = F.sqrt(F.try_divide(left, (F.col("months") - 2) * F.col("sxx")))
+    return sums.select("product_name", "months", F.when(fitted, slope).alias("elasticity"), F.when(fitted, error).alias("std_err"))
+
+
+PRICE_ELASTICITY_SQL = with_prepared(
+    """, m AS (SELECT product_name, ln(sum(quantity_sold)) AS y, ln(sum(quantity_sold * unit_price) / sum(quantity_sold)) AS x
+       FROM prepared WHERE product_name IS NOT NULL AND quantity_sold > 0 AND unit_price > 0
+         AND isfinite(quantity_sold) AND isfinite(unit_price) GROUP BY product_name, year_month),
+s AS (SELECT product_name, count(*) AS months, regr_slope(y, x) AS e, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy,
+        count(*) >= 3 AND exp(max(x) - min(x)) - 1 >= 0.0001 AS fitted FROM m GROUP BY product_name)
+SELECT product_name, months, CASE WHEN fitted THEN e END AS elasticity,
+  CASE WHEN fitted THEN sqrt(greatest(syy - e * e * sxx, 0) / ((months - 2) * sxx)) END AS std_err FROM s"""
+)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.formatting import kpi_labels as _kpi_labels
 from orderlens.operators import aggregates as A
+from orderlens.operators import anomalies, baskets, churn
 from orderlens.operators import customers as C
 from orderlens.operators import demand
 from orderlens.operators import distribution as D
@@ -20,6 +21,7 @@ from orderlens.operators import profile as PR
 from orderlens.operators import ranking as R
 from orderlens.operators import ranktests
 from orderlens.operators import sampling as S
+from orderlens.operators import spellings
 from orderlens.operators import stats as X
 from orderlens.plans import prepare as P
 from orderlens.plans.scratch import scratch_dir
@@ -531,9 +533,46 @@ def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.demand_forecast(prepared(spark, tables_dir))
 
 
+def price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each product's monthly demand reacts to its price, to set prices."""
+    return demand.price_elasticity(prepared(spark, tables_dir))
+
+
+def market_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules for products bought together in one order; the frequent item sets are stored as ``item_sets``."""
+    items = baskets.order_items(read_table(spark, tables_dir, "lineitem"), read_table(spark, tables_dir, "part"))
+    found = baskets.frequent_sets(items)
+    found.sets.write.parquet(f"{scratch_dir(spark, 'market-baskets')}/item_sets")
+    return baskets.basket_rules(found)
+
+
+def order_anomalies(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Every order scored by how unusual its measures are together, to find fraud and odd returns."""
+    return anomalies.order_anomalies(_identified(spark, tables_dir), seed, ROW_IDENTITY)
+
+
+def standard_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One spelling per label; the prepared orders with those spellings are stored as ``orders``."""
+    out = scratch_dir(spark, "standard-spellings")
+    orders = prepared(spark, tables_dir)
+    spellings.standard_spellings(orders).write.parquet(f"{out}/spellings")
+    found = spark.read.parquet(f"{out}/spellings")
+    spellings.with_standard_spellings(orders, found).write.parquet(f"{out}/orders")
+    return found
+
+
 # Customers and current orders.
 
 
+def customer_churn(spark: SparkSession, tables_dir: str, horizon: int = churn.HORIZON) -> DataFrame:
+    """Each customer's probability to stop buying, with a backtest whose quality is stored as ``quality``."""
+    out = scratch_dir(spark, "customer-churn")
+    churn.customer_churn(prepared(spark, tables_dir), horizon).write.parquet(f"{out}/customers")
+    predicted = spark.read.parquet(f"{out}/customers")
+    churn.backtest_quality(predicted).write.parquet(f"{out}/quality")
+    return predicted.drop("recency")
+
+
 def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current version of every order, so that resent rows count no revenue twice.
 

@@ -6,11 +6,11 @@ import os
 import pytest
 
 from oracle import duckdb_frame, same_rows
-from orderlens.operators import aggregates, customers, distribution, hierarchy, profile, ranking, ranktests, stats
+from orderlens.operators import aggregates, customers, demand, distribution, hierarchy, profile, ranking, ranktests, spellings, stats
 from orderlens.plans import jobs, prepare
 from orderlens.sources import current
 
-MODULES = [prepare, aggregates, hierarchy, ranking, profile, distribution, stats, customers, current]
+MODULES = [prepare, aggregates, hierarchy, ranking, profile, distribution, stats, customers, current, demand, spellings]
 
 
 def reference_sql() -> dict[str, str]:
