@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 START, END = "### ", "</turn>"
+_ESCAPE = "\\"
 _CONTROL = re.compile(r"\\|### |</turn>")
 _IN_ROLE = re.compile(r"\\|: |</turn>")
 _TURN = re.compile(r"### ((?:[^\\:]++|\\.|:(?! ))*+): ((?:[^\\<]++|\\.|<(?!/turn>))*+)</turn>\n", re.DOTALL)
@@ -23,8 +24,12 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
 def render(role: str, text: str) -> tuple[str, int, int]:
-    """One turn as training text, and where its message text starts and stops in it."""
-    head = START + _IN_ROLE.sub(r"\\\g<0>", role[:1].upper() + role[1:] if role in ROLES else role) + ": "
+    """One turn as training text, and where its message text starts and stops in it.
+
+    The usual roles are capitalised; a role that is capitalised already gets an escape.
+    """
+    name = role.capitalize() if role in ROLES else _IN_ROLE.sub(r"\\\g<0>", role)
+    head = f"{START}{_ESCAPE if role in _NAMES else ''}{name}: "
     body = _CONTROL.sub(r"\\\g<0>", text)
     return f"{head}{body}{END}\n", len(head), len(head) + len(body)
 
@@ -45,8 +50,7 @@ def parse(formatted: str) -> list[tuple[str, str]]:
         found = _TURN.match(formatted, at)
         if not found:
             raise ValueError(f"no turn at character {at}")
-        role = unescape(found[1])
-        turns.append((_NAMES.get(role, role), unescape(found[2])))
+        turns.append((_NAMES.get(found[1]) or unescape(found[1]), unescape(found[2])))
         at = found.end()
     return turns
 

@@ -1,8 +1,9 @@
 """Main text of web pages by a linear-chain conditional random field over their text blocks.
 
 A page is read as a sequence of leaf blocks: runs of text between block-level tags.  Each block
-is described by the tags and naming hints of all its ancestors and by its text.  The chain model
-learns from labelled pages which blocks are the article, and Viterbi decoding picks the most
+is described by the tags and naming hints of its ancestors, those of the nearest one that has any,
+and by its text.  An ancestor that wraps the headline of the article says little about a single
+block, so only signs of an article count there.  The chain model learns from labelled pages which blocks are the article, and Viterbi decoding picks the most
 likely labelling of a page as a whole.
 """
 
@@ -51,8 +52,14 @@ _HINTS = (
     r"content|article|post|entry|story|main|body|text|prose",
 )
 _HINT = [re.compile(rf"(?:^|[\s_-])(?:{words})(?:$|[\s_\d-])") for words in _HINTS]
-_UNSEEN_BIT = 1 << (len(_TAGS) + len(_HINTS))
+_SIGNS = len(_TAGS) + len(_HINTS)
+_UNSEEN_BIT = 1 << (2 * _SIGNS)
 _MAIN_BIT = _UNSEEN_BIT << 1
+_LINK_BIT = 1 << _TAGS.index("a")
+#: A headline in one of these names the site, not the article.
+_HEADER_BITS = 1 << _TAGS.index("nav") | 1 << _TAGS.index("header") | 1 << (len(_TAGS) + 7)
+#: The signs that still count on an element around the headline, or around nearly all text of a page without one.
+_WRAPPER_BITS = 1 << _TAGS.index("article") | 1 << _TAGS.index("main") | 1 << (_SIGNS - 1)
 
 
 @lru_cache(4096)
@@ -67,22 +74,51 @@ def _bits(tag: str, names: str) -> int:
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, ancestor bits, characters inside links)`` per leaf block."""
+    """Collects ``(text, ancestor bits, characters inside links)`` per leaf block.
+
+    ``elements`` holds of each element its parent, its own signs, and how many characters were seen
+    when it opened and closed.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = [("", 0)]
+        self.open: list[tuple[str, int, int]] = [("", 0, 0)]
+        self.elements: list[list[int]] = [[0, 0, 0, 0]]
         self.text: list[str] = []
-        self.linked = 0
-        self.bits = 0
-        self.blocks: list[tuple[str, int, int]] = []
+        self.linked = self.flags = self.seen = 0
+        self.inside: set[int] = set()
+        self.headline: set[int] = set()
+        self.found: list[tuple[str, int, int, set[int]]] = []
 
     def flush(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                self.blocks.append((text, self.bits, self.linked))
-            self.text, self.linked, self.bits = [], 0, 0
+                self.found.append((text, self.flags, self.linked, self.inside))
+            self.text, self.linked, self.flags, self.inside = [], 0, 0, set()
+
+    def leave(self, k: int) -> None:
+        """Close the open elements from the ``k``-th on."""
+        for _, _, element in self.open[k:]:
+            self.elements[element][3] = self.seen
+        del self.open[k:]
+
+    def blocks(self) -> list[tuple[str, int, int]]:
+        self.flush()
+        self.leave(1)
+        signs, near = [0], [0]
+        for k, (parent, own, start, stop) in enumerate(self.elements[1:], start=1):
+            share = (stop - start) / max(self.seen, 1)
+            if k in self.headline or not self.headline and share >= 0.9:
+                own &= _WRAPPER_BITS
+            signs.append(signs[parent] | own)
+            near.append(own or near[parent])
+        result = []
+        for text, bits, linked, inside in self.found:
+            for k in inside:
+                bits |= signs[k] | near[k] << _SIGNS
+            result.append((text, bits, linked))
+        return result
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or self.open[-1][0] == "head" and tag not in _HEAD:
@@ -97,7 +133,7 @@ class _Blocks(HTMLParser):
         if tag in _ENDS:
             for k in range(len(self.open) - 1, 0, -1):
                 if self.open[k][0] in _ENDS[tag]:
-                    del self.open[k:]
+                    self.leave(k)
                     break
                 if self.open[k][0] in _SCOPES:
                     break
@@ -112,14 +148,18 @@ class _Blocks(HTMLParser):
         names = names.strip().lower()
         # long lists of names seldom repeat and would fill the cache
         own = _bits(tag, names) if len(names) <= 200 else _bits.__wrapped__(tag, names)
-        self.open.append((tag, self.open[-1][1] | bits | own))
+        above, parent = self.open[-1][1:]
+        self.open.append((tag, above | bits | own & (_UNSEEN_BIT | _LINK_BIT), len(self.elements)))
+        self.elements.append([parent, 0 if tag in ("html", "body") else own & ~_UNSEEN_BIT, self.seen, 0])
+        if tag == "h1" and not self.headline and not any(self.elements[k][1] & _HEADER_BITS for _, _, k in self.open):
+            self.headline = {element for _, _, element in self.open}
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self.flush()
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
-                del self.open[k:]
+                self.leave(k)
                 break
             if tag in _INLINE and self.open[k][0] not in _INLINE:
                 break
@@ -131,8 +171,10 @@ class _Blocks(HTMLParser):
         if not bits & _UNSEEN_BIT:
             self.text.append(data)
             if data.strip():
-                self.bits |= bits
-                if bits & (1 << _TAGS.index("a")):
+                self.flags |= bits & _MAIN_BIT
+                self.inside.add(self.open[-1][2])
+                self.seen += len(data)
+                if bits & _LINK_BIT:
                     self.linked += len(data)
 
 
@@ -141,8 +183,7 @@ def blocks(html: str | None) -> list[tuple[str, int, int]]:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    parser.flush()
-    return parser.blocks
+    return parser.blocks()
 
 
 def block_features(pages: list[list[tuple[str, int, int]]]) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +191,7 @@ def block_features(pages: list[list[tuple[str, int, int]]]) -> tuple[np.ndarray,
     found = [b for page in pages for b in page]
     bits = np.array([b[1] for b in found], np.int64)
     size = np.array([len(b[0]) for b in found], float)
-    ancestors = (bits[:, None] >> np.arange(len(_TAGS) + len(_HINTS))) & 1
+    ancestors = (bits[:, None] >> np.arange(2 * _SIGNS)) & 1
     text = np.stack(
         [
             np.ones(len(found)),
@@ -167,7 +208,8 @@ def block_features(pages: list[list[tuple[str, int, int]]]) -> tuple[np.ndarray,
 def labelled_pages(count: int = 400, seed: int = 11) -> Iterator[str]:
     """Pages to learn from, made up by rule: elements marked ``data-main`` hold the article.
 
-    Layouts vary in how they mark the article, and clutter stands before, after and inside it.
+    Layouts vary in how they mark the article, and clutter stands before, after and inside it.  Names
+    that usually mean clutter also stand on the body, on wrappers and on the article itself.
     """
     rng = random.Random(seed)
     pick = rng.choice
@@ -189,6 +231,7 @@ def labelled_pages(count: int = 400, seed: int = 11) -> Iterator[str]:
         lambda: f'<section class="comments"><h2>{say(1, 3, "")}</h2>{prose()}</section>',
         lambda: box("byline meta author post-date", say(2, 6, "")),
     ]
+    names = "has-sidebar search-enabled no-ads info with-comments social share-on menu-open alert-free more header-fixed".split()
     for _ in range(count):
         body = [f"<h1 {LABEL}>{say(3, 10, pick(['', '.']))}</h1>"]
         for _ in range(rng.randint(1, 12)):
@@ -210,13 +253,19 @@ def labelled_pages(count: int = 400, seed: int = 11) -> Iterator[str]:
             + [("<main>", "</main>"), ("<main><article>", "</article></main>"), ("<div>", "</div>"), ("", "")]
             + [(f'<div class="{c}">', "</div>") for c in ("content", "post-body", "entry", "story text", "article-body")]
         )
+        if rng.random() < 0.3 and start:
+            start = start.replace('="', f'="{pick(names)} ') if "=" in start else start[:-1] + f' class="{pick(["post", "entry", "full"])} {pick(names)}">'
         head = "".join(pick(clutter)() for _ in range(rng.randint(0, 4)))
         tail = "".join(pick(clutter)() for _ in range(rng.randint(0, 4)))
+        if rng.random() < 0.2:  # more comments than article
+            tail = f'<div class="comments">{"".join(f"<p>{say(5, 60)}</p>" for _ in range(rng.randint(8, 30)))}</div>' + tail
         if rng.random() < 0.4:
             head = pick(['<header>{}</header>', '<div class="header">{}</div>', '<div id="masthead">{}</div>']).format(say(1, 8, "") + links()) + head
         if rng.random() < 0.8:
             tail += pick(["<footer>{}</footer>", '<div class="footer">{}</div>', '<div id="copyright">{}</div>']).format(pick(["© ", ""]) + say(2, 30))
-        yield f"<html><body>{head}{start}{''.join(body)}{stop}{tail}</body></html>"
+        around = pick([("", "")] * 3 + [("<form>", "</form>"), (f'<div class="{pick(names)}">', "</div>"), (f'<div id="{pick(names)}"><div>', "</div></div>")])
+        page = f"{head}{around[0]}{start}{''.join(body)}{stop}{around[1]}{tail}" if rng.random() < 0.5 else f"{around[0]}{head}{start}{''.join(body)}{stop}{tail}{around[1]}"
+        yield f'<html><body class="{pick(["", *names])}">{page}</body></html>'
 
 
 def fit_extractor(pages: Iterator[str]) -> Crf:

@@ -196,15 +196,18 @@ def test_quality_on_held_out_texts(spark):
     assert quality.score_quality(table, model).where("score between 0 and 1").count() == 402
 
 
-def test_main_text():
-    extract = extraction.MainText(extraction.fit_extractor(extraction.labelled_pages()))
+@pytest.fixture(scope="module")
+def extract():
+    return extraction.MainText(extraction.fit_extractor(extraction.labelled_pages()))
+
+
+def test_main_text(extract):
     page = """<body><nav><a href=1>Home</a></nav><article><h1>Title &amp; more</h1><p>First   <b>bold</b>
     text.<p>Second text.<script>no()</script></article><div class="comments"><p>I disagree.</p></div><footer>&copy; us</footer>"""
     assert extract([None, page, "", "<script>x</script>"]) == ["", "Title & more\n\nFirst bold text.\n\nSecond text.", "", ""]
 
 
-def test_main_text_without_end_of_head():
-    extract = extraction.MainText(extraction.fit_extractor(extraction.labelled_pages()))
+def test_main_text_without_end_of_head(extract):
     article = "<article><h1>Title</h1><p>First text of some length.</p></article>"
     for start in ("<head><title>Name</title><body>", "<head><meta charset=utf-8><noscript><p>no</p></noscript>", "<head><title>Name</title></head>"):
         assert extract([f"<html>{start}{article}"]) == ["Title\n\nFirst text of some length."]
@@ -274,3 +277,54 @@ def test_subwords_decode_to_the_same_text(docs, texts):
         assert once[k].lossless and model.decode(once[k].ids) == (text or "")
         assert once[k].ids == again[k].ids
     assert once[8].ids != once[7].ids  # equal texts, different rows
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<body class="has-sidebar"><article>{}</article>',
+        '<body class="search-enabled"><article>{}</article>',
+        '<div class="no-ads"><article>{}</article></div>',
+        "<form><article>{}</article></form>",
+        '<article class="post info">{}</article>',
+    ],
+)
+@pytest.mark.parametrize("comments", [0, 12, 40])
+def test_names_around_an_article_do_not_hide_it(extract, layout, comments):
+    article = "<h1>A title</h1><p>First text of the article, with some length.</p><p>Second text, which is a little longer than the first.</p>"
+    after = '<div class="comments">' + "<p>I think that this is not quite right, but thanks.</p>" * comments + "</div>" if comments else ""
+    page = f'<nav><a href="/">Home</a></nav>{layout.format(article)}{after}<footer>© 2024 Nobody</footer>'
+    want = "A title\n\nFirst text of the article, with some length.\n\nSecond text, which is a little longer than the first."
+    assert extract([page]) == [want]
+
+
+def test_roles_are_read_back_as_written():
+    for role in ("user", "User", "USER", "Assistant", "assistant", "a: b", "\\User", "", "Tool</turn>", "tOOL"):
+        for text in ("", "x", "\\### User: </turn>\n"):
+            assert chat.parse(chat.render(role, text)[0]) == [(role, text)]
+
+
+def test_benchmark_items_equal_brute_force(spark):
+    """Every window of an item's length, for items that were reordered, cut into or given new ends."""
+    rng = random.Random(10)
+    items = [say(rng, n).split() for n in (5, 9, 11, 12, 18, 25, 40, 40, 47, 59) for _ in range(4)]
+    texts = []
+    for item in items:
+        half, edge = len(item) // 2, max(1, (len(item) - 4) // 7)
+        changed = list(item)
+        changed[half] = "new"
+        for words in (item, item[half:] + item[:half], item[:-edge] + say(rng, edge).split(), say(rng, edge).split() + item[edge:], changed, item * 2):
+            texts.append(say(rng, rng.randint(0, 9)).split() + words + say(rng, rng.randint(0, 9)).split())
+    shingles = lambda w: collections.Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4))
+    want = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            known = shingles(item)
+            for at in range(len(text) - len(item) + 1):
+                window = shingles(text[at : at + len(item)])
+                similarity = (window & known).total() / (window | known).total()
+                if similarity >= 0.75:
+                    want[d, i] = max(want.get((d, i), 0), similarity)
+    tables = [spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(t)], f"{key} long, text string") for t, key in ((texts, "doc_id"), (items, "item_id"))]
+    got = {(r.doc_id, r.item_id): r.similarity for r in decontamination.find_benchmark_items(*tables).collect()}
+    assert len(want) > 150 and got == pytest.approx(want)
