@@ -116,7 +116,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_docs: int = TRAININ
     """Train on at most ``training_docs`` labelled documents outside the held-out quarter.
 
     The documents are chosen by a hash of their id, from the id columns alone, and used whole; one
-    over ``LONGEST_TRAINING`` bytes is passed over.  Without any, a ValueError says so.
+    over ``LONGEST_TRAINING`` bytes is passed over.  With nothing to learn from, every
+    document scores 1 and none is rejected.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out("doc_id"))
@@ -128,7 +129,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_docs: int = TRAININ
     texts = docs.select("doc_id", "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= LONGEST_TRAINING)
     rows = texts.join(F.broadcast(ids), "doc_id").orderBy(*order).limit(training_docs).toArrow()
     if not len(rows):
-        raise ValueError("no labelled document to learn from")
+        blank = line_features(pa.array([""]))[0]
+        return QualityModel(Crf(np.zeros(blank.shape[1]), np.zeros((2, 2))), 0.0, 40.0)
     return fit(rows["text"].combine_chunks(), rows["quality"].to_numpy().astype(np.int64))
 
 
