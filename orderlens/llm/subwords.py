@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.textbytes import BYTES, buffers, mix, pieces, powers
 
 MODEL = "piece_bpe_32k.model"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 MOST_EDGES = 6_000_000
 LATTICE_BYTES = 1 << 14
 _SLOT_BITS = 20
