@@ -1,10 +1,16 @@
 """Text probability from online logistic mixing of hashed-context predictors.
 
-A text is a sequence of lower-case words and one end.  Common words are written as short bit
-strings, rarer ones as an escape bit and a smoothed share of the rest.  Three predictors estimate
-every bit, from the bits before it alone and together with the previous word or the previous two.
-Their log-odds are summed with weights that depend on how much each predictor has seen, learnt
-online, and a last adaptive table corrects what the mix gets systematically wrong.
+A text is a sequence of lower-case words and one end.  The million most common words are short
+strings of bits by their rank; any other is an escape bit and a smoothed share of the rest, but
+counts as a context like all words.  Three predictors estimate every bit, from the bits before it alone
+and together with the previous word or the previous two.  Their log-odds are summed with weights
+that depend on how much each predictor has seen and on whether the last four words occur elsewhere,
+as in copied text.  The weights are learnt online, and a last adaptive table corrects what the mix
+gets systematically wrong.
+
+What the predictors have seen is never held in one place.  Words meet the words that follow the same
+previous word in one part; the number of parts grows with the corpus.  A part counts its contexts,
+learns the weights from its training words and returns the probability of each word.
 """
 
 from __future__ import annotations
@@ -14,27 +20,37 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.storage import settle
-from orderlens.llm.textbytes import pieces, words
-
-CODED = (1 << 16) - 1
-KNOWN = 1 << 20
-SLOT_BITS = 21
-SAMPLE_DOCS = 1000
-PARTS = 32
+from orderlens.llm.textbytes import buffers, mix, pieces, words
+
+DIGITS = 20
+KNOWN = (1 << DIGITS) - 1
+WIDTH = DIGITS + 6
+PART_BYTES = 6 << 20
+FREQUENT = 1 << 18
+BLOCK_BYTES = 1 << 22
+BLOCK_ROWS = 1 << 16
 _END = np.uint64(0x2545F4914F6CDD1D)
+GATES = 50
 _LEVELS = np.array([0, 1, 1, 2, 2, 2, 2, 2, 3] + [3] * 23 + [4])
+_CODE = np.uint64((1 << WIDTH) - 1)
 
 
 class Words(NamedTuple):
-    """Counts of common words by sorted hash, and the code rank of the most common ones."""
+    """Counts and ranks of common words by sorted hash, and sums over all words.
+
+    ``below[r]`` counts the training words with a rank below r; ``rest`` is the smoothed number of
+    words without a rank.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
     ranks: np.ndarray
+    below: np.ndarray
     total: int
     distinct: int
     rest: float
@@ -53,98 +69,116 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes, found.first[1:], _END), found.first[:-1] + np.arange(len(texts))
 
 
-def _codes() -> tuple[np.ndarray, np.ndarray]:
-    """Bit strings behind a leading 1: escape bit, 4 bits of magnitude, then the rank's digits."""
-    number = np.arange(1, CODED + 1)
-    size = np.log2(number).astype(np.int64)
-    return np.append((32 | size) << size | (number - (1 << size)), 3), np.append(5 + size, 1).astype(np.int8)
+def rank_codes(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of each rank, filled up with zeros to ``WIDTH``, and how many there are.
+
+    A zero, 5 bits of magnitude and the digits of the rank; words without a rank are a single one.
+    """
+    number = np.minimum(ranks, KNOWN - 1) + 1
+    size = np.frexp(number)[1].astype(np.int64) - 1
+    codes = size << DIGITS | (number - (1 << size)) << DIGITS - size
+    return np.where(ranks < KNOWN, codes, 1 << WIDTH - 1), np.where(ranks < KNOWN, 6 + size, 1)
+
 
+def _words_below(codes: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """How many training words have a rank whose bits come before ``codes``."""
+    size = np.minimum(codes >> DIGITS, DIGITS)
+    number = (1 << size) + ((codes & KNOWN) >> DIGITS - size)
+    return below[np.minimum(number, len(below)) - 1]
 
-CODES, CODE_BITS = _codes()
 
+def _bit_counts(keys: np.ndarray, times: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per bit of the code: how often it was 0 and 1 in the same context after the same bits.
 
-def _bits(ranks: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """Per code position: which tokens have it, its node, the bit, and its slot for each predictor."""
-    before = np.append(CODED + 1, ranks[:-1]).astype(np.uint64)
-    before[starts] = CODED + 1
-    earlier = np.append(np.uint64(CODED + 1), before[:-1])
-    earlier[starts] = CODED + 1
-    one = before * np.uint64(0x9E3779B97F4A7C15)
-    two = (one + earlier + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
-    codes, sizes = CODES[ranks], CODE_BITS[ranks]
-    at = np.arange(len(ranks))
-    for depth in range(int(CODE_BITS.max())):
-        at = at[sizes[at] > depth]
+    ``keys`` are sorted and end in the code, so equal beginnings lie side by side.
+    """
+    sums = np.append(0, np.cumsum(times))
+    context = np.flatnonzero(np.diff(keys >> np.uint64(WIDTH), prepend=~keys[:1]) != 0)
+    size = np.diff(context, append=len(keys))
+    first, last = np.repeat(context, size), np.repeat(context + size, size)
+    for depth in range(WIDTH):
+        one = (keys >> np.uint64(WIDTH - 1 - depth) & np.uint64(1)).astype(bool)
+        zeros = np.append(0, np.cumsum(~one))
+        middle = first + zeros[last] - zeros[first]
+        yield sums[middle] - sums[first], sums[last] - sums[middle]
+        first, last = np.where(one, middle, first), np.where(one, last, middle)
+
+
+class BitMixer:
+    """Mixes the predictions of one bit position."""
+
+    def __init__(self) -> None:
+        self.weights = np.tile(np.array([0.4, 0.4, 0.3], np.float32), (GATES, 1))
+        self.final = np.zeros(50, np.float32)
+
+    @staticmethod
+    def inputs(seen: list[tuple[np.ndarray, np.ndarray]], copied: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log-odds of each predictor, and the gate: how much the two longer contexts have seen, and ``copied``."""
+        odds = [np.log((ones + 0.4).astype(np.float32) / (zeros + 0.4).astype(np.float32)) for zeros, ones in seen]
+        levels = [_LEVELS[np.minimum(zeros + ones, 32)] for zeros, ones in seen[1:]]
+        return np.stack(odds), levels[0] * 5 + levels[1] + copied * 25
+
+    def odds(self, values: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        return np.clip(sum(self.weights[gate, k] * v for k, v in enumerate(values)), -11.9, 11.9)
+
+    def learn(self, seen: list[tuple[np.ndarray, np.ndarray]], copied: np.ndarray, bit: np.ndarray, times: np.ndarray, batch: int = 1 << 15) -> None:
+        """Learn online, each bit left out of the counts that predict it."""
+        values, gate = self.inputs([(zeros - ~bit, ones - bit) for zeros, ones in seen], copied)
+        energy = np.ones(GATES)
+        odds = np.zeros(len(bit), np.float32)
+        for a in range(0, len(bit), batch):
+            x, g, n = values[:, a : a + batch], gate[a : a + batch], times[a : a + batch]
+            odds[a : a + batch] = guess = self.odds(x, g)
+            missed = n * (bit[a : a + batch] - 1 / (1 + np.exp(-guess)))
+            energy = 0.9 * energy + np.bincount(g, n * (x**2).sum(axis=0) / 4, GATES)
+            self.weights += np.stack([np.bincount(g, missed * v, GATES) for v in x], axis=1) / (energy[:, None] + 10)
+        cell = (2 * odds + 24.5).astype(np.int64)
+        hits, n, expected = (np.bincount(cell, times * v, 50) for v in (bit, 1, 1 / (1 + np.exp(-odds))))
+        self.final = (np.log((hits + 5) / (expected + 5)) - np.log((n - hits + 5) / (n - expected + 5))).astype(np.float32)
+
+    def log_probability(self, seen: list[tuple[np.ndarray, np.ndarray]], copied: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        odds = self.odds(*self.inputs(seen, copied))
+        odds += self.final[(2 * odds + 24.5).astype(np.int64)]
+        return -np.log1p(np.exp(np.where(bit, -odds, odds)))
+
+
+def code_log10(one: np.ndarray, two: np.ndarray, four: np.ndarray, ranks: np.ndarray, train: np.ndarray, known: Words) -> np.ndarray:
+    """The log10 probability of each rank after its contexts of one, two and four words.
+
+    Contexts are hashes of 32 bits.  ``train`` marks the words to learn from.  Equal cases are
+    worked out once.
+    """
+    codes, sizes = rank_codes(ranks)
+    _, place = np.unique(four, return_inverse=True)
+    others = np.bincount(place, train)[place]
+    copied = (others > 0).astype(np.uint64) << np.uint64(1) | (others > train).astype(np.uint64)
+    case = (two.astype(np.uint64) << np.uint64(WIDTH) | codes.astype(np.uint64)) << np.uint64(2) | copied
+    kinds, first, which = np.unique(case, return_index=True, return_inverse=True)
+    times = np.bincount(which, train, len(kinds)).astype(np.int64)
+    copied, elsewhere = (kinds >> np.uint64(1) & np.uint64(1)).astype(np.int64), (kinds & np.uint64(1)).astype(np.int64)
+    longer = kinds >> np.uint64(2)
+    shorter = one[first].astype(np.uint64) << np.uint64(WIDTH) | longer & _CODE
+    order = np.argsort(shorter)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    codes, sizes = codes[first], sizes[first]
+    total = np.zeros(len(kinds))
+    for depth, (short, long) in enumerate(zip(_bit_counts(shorter[order], times[order]), _bit_counts(longer, times), strict=True)):
+        at = np.flatnonzero(sizes > depth)
         if not len(at):
             break
-        left = sizes[at] - depth
-        node = codes[at] >> left
-        mark = node.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        shift = np.uint64(64 - SLOT_BITS)
-        slots = [node, *((((mark ^ c[at]) * np.uint64(0x94D049BB133111EB)) >> shift).astype(np.int64) for c in (one, two))]
-        yield at, depth, (codes[at] >> (left - 1)) & 1, slots
-
-
-class Mixer(NamedTuple):
-    """Log-odds and experience of every slot, mixing weights per gate, and the final correction."""
-
-    inputs: list[np.ndarray]
-    weights: np.ndarray
-    final: np.ndarray
-
-    def mix(self, depth: int, values: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
-        weights = self.weights[gate]
-        return np.clip(sum(weights[:, k] * v for k, v in enumerate(values)), -11.9, 11.9)
-
-    def log10(self, ranks: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token's bits."""
-        total = np.zeros(len(ranks))
-        for at, depth, bit, slots in _bits(ranks, starts):
-            packed = [table[slot] for table, slot in zip(self.inputs, slots, strict=True)]
-            gate = depth * 25 + (packed[1] & 7) * 5 + (packed[2] & 7)
-            odds = self.mix(depth, [(p >> 3) / np.float32(256) for p in packed], gate)
-            odds += self.final[depth, (2 * odds + 24.5).astype(np.int64)]
-            total[at] -= np.log1p(np.exp(np.where(bit == 1, -odds, odds)))
-        return total / np.log(10)
-
-
-def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((ones + 0.4) / (zeros + 0.4))
-
-
-def _level(seen: np.ndarray) -> np.ndarray:
-    return _LEVELS[np.minimum(seen, 32).astype(np.int64)]
-
-
-def learn_mix(counts: list[np.ndarray], ranks: np.ndarray, starts: np.ndarray, batch: int = 1 << 15) -> Mixer:
-    """Learn weights online from a sample, each bit left out of the counts that predict it."""
-    weights = np.tile(np.array([0.4, 0.4, 0.3]), (25 * 21, 1))
-    final = np.zeros((21, 50))
-    for at, depth, bit, slots in _bits(ranks, starts):
-        own = [table.reshape(-1, 2)[slot].astype(float) for table, slot in zip(counts, slots, strict=True)]
-        for seen in own:
-            seen[np.arange(len(at)), bit] = np.maximum(seen[np.arange(len(at)), bit] - 1, 0)
-        values = np.stack([_log_odds(s[:, 0], s[:, 1]) for s in own], axis=1)
-        gate = _level(own[1].sum(axis=1)) * 5 + _level(own[2].sum(axis=1))
-        mine = weights[depth * 25 : depth * 25 + 25]
-        energy = np.full((25, 1), 1.0)
-        odds = np.zeros(len(at))
-        for _ in range(3):
-            for a in range(0, len(at), batch):
-                x, g = values[a : a + batch], gate[a : a + batch]
-                odds[a : a + batch] = guess = np.clip((mine[g] * x).sum(axis=1), -11.9, 11.9)
-                missed = bit[a : a + batch] - 1 / (1 + np.exp(-guess))
-                slope = np.stack([np.bincount(g, missed * x[:, k], 25) for k in range(3)], axis=1)
-                energy = 0.9 * energy + np.bincount(g, (x**2).sum(axis=1) / 4, 25)[:, None]
-                mine += slope / (energy + 10)
-        cell = (2 * odds + 24.5).astype(np.int64)
-        hits, n, expected = np.bincount(cell, bit, 50), np.bincount(cell, minlength=50), np.bincount(cell, 1 / (1 + np.exp(-odds)), 50)
-        final[depth] = np.log((hits + 5) / (expected + 5)) - np.log((n - hits + 5) / (n - expected + 5))
-    inputs = []
-    for table in counts:
-        zeros, ones = table.reshape(-1, 2).T.astype(np.float32)
-        inputs.append((np.round(np.clip(_log_odds(zeros, ones), -15, 15) * 256).astype(np.int16) << 3 | _level(zeros + ones)).astype(np.int16))
-    return Mixer(inputs, weights.astype(np.float32), final.astype(np.float32))
+        half = 1 << WIDTH - 1 - depth
+        bit = (codes[at] & half) > 0
+        low = codes[at] & -2 * half
+        left, middle, right = (_words_below(c, known.below) for c in (low, low + half, low + 2 * half))
+        if depth == 0:
+            right = np.full(len(at), known.total)
+        seen = [(middle - left, right - middle), tuple(c[place[at]] for c in short), tuple(c[at] for c in long)]
+        mixer = BitMixer()
+        own = np.flatnonzero(times[at])
+        mixer.learn([(zeros[own], ones[own]) for zeros, ones in seen], elsewhere[at[own]], bit[own], times[at[own]])
+        total[at] += mixer.log_probability(seen, copied[at], bit)
+    return (total / np.log(10))[which]
 
 
 def held_out(doc_id: str) -> Column:
@@ -188,54 +222,119 @@ def _common_words(counts: DataFrame) -> Words:
     chosen = counts.where(F.col("n") >= least).toArrow() if least is not None else pa.table({"word": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
     hashes, n = chosen["word"].to_numpy().view(np.uint64), chosen["n"].to_numpy()
     order = np.lexsort((hashes, -n))
-    ranks = np.full(len(n), CODED)
-    ranks[order[:CODED]] = np.arange(min(CODED, len(n)))
-    coded = int(n[order[:CODED]].sum())
+    ranks = np.empty(len(n), np.int64)
+    ranks[order] = np.arange(len(n))
+    below = np.append(0, np.cumsum(n[order]))
     by_hash = np.argsort(hashes)
-    rest = total - coded + 0.1 * (distinct - min(CODED, len(n)) + 1)
-    return Words(hashes[by_hash], n[by_hash], ranks[by_hash], total, distinct, rest)
+    rest = total - int(below[-1]) + 0.1 * (distinct - len(n) + 1)
+    return Words(hashes[by_hash], n[by_hash], ranks[by_hash], below, total, distinct, rest)
 
 
-def _ranked(texts: pa.Array, known: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    found, starts = tokens(texts)
-    at = known.find(found)
-    ranks = np.where(at >= 0, known.ranks[at] if len(known.ranks) else CODED, CODED)
-    return found, starts, at, ranks
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value per range of ``values``."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values[:1].nbytes).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the counts of all tasks for each part of the tables."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for k, data in zip(batch.column("part").to_pylist(), batch.column("data"), strict=True):
-            sums[k] = sums.get(k, 0) + np.frombuffer(data.as_buffer(), np.int64)
-    for k, part in sums.items():
-        yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], names=["part", "data"])
+def _before(values: np.ndarray, starts: np.ndarray, end: int | np.uint64) -> np.ndarray:
+    """The value of the word before each word; ``end`` before the first of a text."""
+    found = np.append(np.asarray([end], values.dtype), values[:-1])
+    found[starts] = end
+    return found
 
 
-def _count_contexts(train: DataFrame, known: Words) -> list[np.ndarray]:
-    """How often each bit was 0 and 1 in every slot, over all training texts.
+def _spread(one: np.ndarray, two: np.ndarray, often: tuple[np.ndarray, np.ndarray], doc: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each word, chosen by the word before it.
 
-    Tasks add up their own tables, which have a fixed size, and exchange them in parts.
+    What follows a frequent word is split by the word before that, and if that one is frequent as
+    well, by document.  Each share then still holds about ``FREQUENT`` words to learn from.
     """
-    shared = train.sparkSession.sparkContext.broadcast(known)
-    size = 1 << SLOT_BITS + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((3, size), np.int64)
-        for batch in pieces(batches):
-            _, starts, _, ranks = _ranked(batch.column("text"), shared.value)
-            for _, _, bit, slots in _bits(ranks, starts):
-                for table, slot in zip(tables, slots, strict=True):
-                    np.add.at(table, 2 * slot + bit, 1)
-        for k, part in enumerate(tables.reshape(PARTS, -1)):
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], names=["part", "data"])
-
-    tasks = train.sparkSession.sparkContext.defaultParallelism
-    parts = train.coalesce(tasks).mapInArrow(count, "part int, data binary").repartition(PARTS, "part").mapInArrow(_add_parts, "part int, data binary").toArrow()
-    parts = parts.sort_by("part")
-    tables = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in parts["data"]]) if len(parts) else np.zeros(3 * size, np.int64)
-    return list(tables.reshape(3, size))
+    split, other = (np.maximum(n, 0).astype(np.uint64) // np.uint64(FREQUENT) + np.uint64(1) for n in often)
+    mark = mix(one) + mix(two) % split * np.uint64(0x9E3779B97F4A7C15) + mix(doc) % np.minimum(split, other) * np.uint64(0xD6E8FEB86659FD93)
+    return (mix(mark) % np.uint64(parts)).astype(np.int64)
+
+
+def _packed(numbers: np.ndarray) -> np.ndarray:
+    """Numbers below 2**24 in three bytes each."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+
+
+def _unpacked(data: np.ndarray) -> np.ndarray:
+    wide = np.zeros((len(data) // 3, 4), np.uint8)
+    wide[:, :3] = data.reshape(-1, 3)
+    return wide.view("<u4").ravel().astype(np.int64)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], known: Words, parts: int) -> Iterator[pa.RecordBatch]:
+    """Deal the words of some documents out to parts; the first row also says what the documents are."""
+    task, count = TaskContext.get().partitionId(), 0
+    common = known.find(np.array([_END]))[0]
+    ends = int(known.counts[common]) if common >= 0 else 0
+    small = (b.slice(k, BLOCK_ROWS) for b in batches for k in range(0, len(b), BLOCK_ROWS))
+    for batch in pieces(small, size=BLOCK_BYTES):
+        found, starts = tokens(batch.column("text"))
+        at = known.find(found)
+        n = np.where(at >= 0, known.counts[at] if len(known.counts) else 0, 0)
+        ranks = np.where(at >= 0, known.ranks[at] if len(known.ranks) else 0, KNOWN)
+        sizes = np.diff(np.append(starts, len(found)))
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+
+        frequency = np.where(at >= 0, np.log10(n + 0.1), 0)
+        rare = np.flatnonzero(at < 0)
+        about = pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id"),
+                pa.array(sizes),
+                pa.array(np.add.reduceat((at >= 0).astype(np.int64), starts)),
+                pa.array(np.diff(buffers(batch.column("text"))[1])),
+                pa.array(np.add.reduceat(frequency, starts) - sizes * np.log10(known.total + 0.1 * (known.distinct + 1))),
+                pa.array(np.add.reduceat((at < 0) * -np.log10(known.rest), starts)),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, np.append(starts, len(found))).astype(np.int32)), pa.array(found[rare].view(np.int64))),
+            ],
+            names=["doc_id", "n_tokens", "n_known", "n_bytes", "base_score", "score", "rare"],
+        )
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, about.schema) as stream:
+            stream.write_batch(about)
+
+        one = _before(found, starts, _END)
+        two = _before(one, starts, _END)
+        often = _before(n, starts, ends)
+        block = task << 32 | count
+        part = _spread(one, two, (often, _before(often, starts, ends)), (doc + (block << 16)).astype(np.uint64), parts)
+        three = _before(two, starts, _END)
+        pair, four = mix(one + mix(two)), mix(three + mix(_before(three, starts, _END)))
+        one, two, four = ((mix(h) >> np.uint64(32)).astype(np.uint32) for h in (one, pair, pair ^ mix(four)))
+        order = np.argsort(part << 32 | one, kind="stable")
+        part = part[order]
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        bounds = np.append(first, len(part))
+        ranks |= batch.column("learn").to_numpy(zero_copy_only=False)[doc].astype(np.int64) << DIGITS
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(part[first]),
+                pa.array(np.full(len(first), block)),
+                _binary(one[order], bounds),
+                _binary(two[order], bounds),
+                _binary(four[order], bounds),
+                _binary(_packed(ranks[order]), bounds),
+                _binary(doc[order].astype(np.uint16), bounds),
+                pa.array([sink.getvalue().to_pybytes(), *[None] * (len(first) - 1)], pa.binary()),
+            ],
+            names=["part", "block", "one", "two", "four", "rank", "doc", "about"],
+        )
+        count += 1
+
+
+def _gather(block: pa.Table) -> pa.Table:
+    """Add up the words of each document of a block."""
+    (about,) = (x for x in block["about"].to_pylist() if x is not None)
+    docs = pa.ipc.open_stream(about).read_all()
+    sums = np.bincount(_joined(block["doc"], np.uint16), _joined(block["score"], np.float32), len(docs))
+    return docs.set_column(docs.schema.get_field_index("score"), "score", pa.array(docs["score"].to_numpy() + sums))
 
 
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -243,58 +342,48 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (a smoothed word frequency model) and ``score`` (the mixed model), both log10
-    probabilities of the whole text.  A missing or empty text is just an
-    end.  All word and context counts cover the whole training share; mixing weights come from
-    at most 1,000 of its texts.
+    probabilities of the whole text, and ``bits_per_byte`` of the latter (null without any bytes).
+    A missing or empty text is just an end.  Counts, contexts and weights come from the whole
+    training share.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", learn_from.alias("learn"))
-    train = texts.where("learn").select("text")
-    counts = settle(train.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    learn = F.coalesce(learn_from, F.lit(False)).alias("learn")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", learn)
+    counts = settle(texts.where("learn").select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     known = _common_words(counts)
-    sample = texts.where("learn").select("text", F.xxhash64("doc_id").alias("h")).orderBy("h").limit(SAMPLE_DOCS).select("text").toArrow()
-    _, starts, _, ranks = _ranked(sample["text"].combine_chunks() if len(sample) else pa.array([""]), known)
-    mixer = learn_mix(_count_contexts(train, known), ranks, starts)
-    shared = docs.sparkSession.sparkContext.broadcast((known, mixer))
-    floor = known.total + 0.1 * (known.distinct + 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, mixer = shared.value
-        for batch in pieces(batches):
-            found, starts, at, ranks = _ranked(batch.column("text"), known)
-            seen = np.log10((known.counts[at] if len(known.counts) else np.zeros(len(at))) + 0.1)
-            seen[at < 0] = 0
-            mixed = mixer.log10(ranks, starts) + np.where(ranks == CODED, seen - np.log10(known.rest), 0)
-            rare = np.flatnonzero(at < 0)
-            sizes = np.diff(np.append(starts, len(found)))
-            offsets = np.searchsorted(rare, np.append(starts, len(found))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(sizes),
-                    pa.array(np.add.reduceat((at >= 0).astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(seen, starts) - sizes * np.log10(floor)),
-                    pa.array(np.add.reduceat(mixed, starts)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[rare].view(np.int64))),
-                ],
-                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
-            )
-
-    # texts are scored in one pass; words outside the common table are looked up by a join
-    scored = texts.select("doc_id", "text").mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _blocks(batches, shared.value, parts)
+
+    def score(part: pa.Table) -> pa.Table:
+        ranks = _unpacked(_joined(part["rank"], np.uint8))
+        contexts = (_joined(part[c], np.uint32) for c in ("one", "two", "four"))
+        found = code_log10(*contexts, ranks & KNOWN, ranks >> DIGITS, shared.value)
+        bounds = np.append(0, np.cumsum([len(x) // 2 for x in part["doc"].to_pylist()]))
+        return pa.table([part["block"], part["doc"], _binary(found.astype(np.float32), bounds), part["about"]], names=["block", "doc", "score", "about"])
+
+    dealt = texts.mapInArrow(deal, "part long, block long, one binary, two binary, four binary, rank binary, doc binary, about binary")
+    mixed = dealt.groupBy("part").applyInArrow(score, "block long, doc binary, score binary, about binary")
+    scored = mixed.groupBy("block").applyInArrow(
+        _gather, "doc_id long, n_tokens long, n_known long, n_bytes long, base_score double, score double, rare array<long>"
+    )
     scored = settle(scored.withColumn("row", F.monotonically_increasing_id()))
-    extra = (
+    extra = (  # words outside the common table are looked up by a join
         scored.select("row", F.explode("rare").alias("word"))
         .join(counts, "word", "left")
         .groupBy("row")
         .agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1).cast("double"))).alias("extra"))
     )
+    score_sum = F.col("score") + F.coalesce("extra", F.lit(0.0))
     return scored.join(extra, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(known.total).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("extra", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("extra", F.lit(0.0))).alias("score"),
+        score_sum.alias("score"),
+        F.when(F.col("n_bytes") > 0, -score_sum * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 

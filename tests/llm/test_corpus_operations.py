@@ -11,7 +11,6 @@ import random
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -256,16 +255,6 @@ def test_word_scores(docs, texts, nothing):
     assert scoring.score_texts(nothing, F.lit(True)).count() == 0
 
 
-def test_context_counts_pass_32_bits(docs):
-    counts = np.array([3 << 30, 1])
-    batch = pa.RecordBatch.from_pydict({"part": pa.array([4, 4], pa.int32()), "data": [counts.tobytes()] * 2})
-    (total,) = scoring._add_parts(iter([batch]))
-    assert np.frombuffer(total["data"][0].as_py(), np.int64).tolist() == [6 << 30, 2]
-    known = scoring.Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), 0, 0, 0.1)
-    tables = scoring._count_contexts(docs.select("text"), known)
-    assert {t.dtype for t in tables} == {np.dtype(np.int64)} and len({t.sum() for t in tables}) == 1
-
-
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the public vocabulary files")
 def test_subwords_decode_to_the_same_text(docs, texts):
     from sentencepiece import SentencePieceProcessor
