@@ -29,15 +29,14 @@ from orderlens.llm.textbytes import buffers, mix, pieces, words
 
 DIGITS = 20
 KNOWN = (1 << DIGITS) - 1
-WIDTH = DIGITS + 6
-PART_BYTES = 6 << 20
+WIDTH = DIGITS + 5
+PART_BYTES = 4 << 20
 FREQUENT = 1 << 18
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 BLOCK_ROWS = 1 << 16
 _END = np.uint64(0x2545F4914F6CDD1D)
 GATES = 50
-_LEVELS = np.array([0, 1, 1, 2, 2, 2, 2, 2, 3] + [3] * 23 + [4])
-_CODE = np.uint64((1 << WIDTH) - 1)
+_LEVELS = np.array([0, 1, 1, 2, 2, 2, 2, 2, 3] + [3] * 23 + [4], np.int32)
 
 
 class Words(NamedTuple):
@@ -72,35 +71,44 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def rank_codes(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bits of each rank, filled up with zeros to ``WIDTH``, and how many there are.
 
-    A zero, 5 bits of magnitude and the digits of the rank; words without a rank are a single one.
+    Five bits of magnitude and the digits of the rank; words without a rank are five ones.
     """
     number = np.minimum(ranks, KNOWN - 1) + 1
     size = np.frexp(number)[1].astype(np.int64) - 1
     codes = size << DIGITS | (number - (1 << size)) << DIGITS - size
-    return np.where(ranks < KNOWN, codes, 1 << WIDTH - 1), np.where(ranks < KNOWN, 6 + size, 1)
+    return np.where(ranks < KNOWN, codes, 31 << DIGITS), np.where(ranks < KNOWN, 5 + size, 5)
 
 
-def _words_below(codes: np.ndarray, below: np.ndarray) -> np.ndarray:
-    """How many training words have a rank whose bits come before ``codes``."""
+def _words_below(codes: np.ndarray, known: Words) -> np.ndarray:
+    """How many training words have bits that come before ``codes``."""
     size = np.minimum(codes >> DIGITS, DIGITS)
     number = (1 << size) + ((codes & KNOWN) >> DIGITS - size)
-    return below[np.minimum(number, len(below)) - 1]
+    return known.below[np.minimum(number, len(known.below)) - 1]
 
 
-def _bit_counts(keys: np.ndarray, times: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per bit of the code: how often it was 0 and 1 in the same context after the same bits.
+def _bit_counts(keys: np.ndarray, sizes: np.ndarray, times: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per bit of the codes: how often it was 0 and 1 in the same context after the same bits.
 
-    ``keys`` are sorted and end in the code, so equal beginnings lie side by side.
+    ``keys`` are sorted and end in the code, so equal beginnings lie side by side.  Codes that have
+    ended are left out.
     """
-    sums = np.append(0, np.cumsum(times))
-    context = np.flatnonzero(np.diff(keys >> np.uint64(WIDTH), prepend=~keys[:1]) != 0)
-    size = np.diff(context, append=len(keys))
-    first, last = np.repeat(context, size), np.repeat(context + size, size)
+    sums = np.zeros(len(times) + 1, times.dtype)
+    np.cumsum(times, out=sums[1:])
+    context = np.flatnonzero(np.diff(keys >> np.uint64(WIDTH), prepend=~keys[:1]) != 0).astype(np.int32)
+    length = np.diff(context, append=np.int32(len(keys)))
+    first, last = np.repeat(context, length), np.repeat(context + length, length)
+    at = np.arange(len(keys), dtype=np.int32)
     for depth in range(WIDTH):
-        one = (keys >> np.uint64(WIDTH - 1 - depth) & np.uint64(1)).astype(bool)
-        zeros = np.append(0, np.cumsum(~one))
+        live = sizes[at] > depth
+        if not live.all():
+            at, first, last = at[live], first[live], last[live]
+        one = (keys & np.uint64(1 << WIDTH - 1 - depth)) != 0
+        zeros = np.zeros(len(keys) + 1, np.int32)
+        np.cumsum(~one, out=zeros[1:])
         middle = first + zeros[last] - zeros[first]
-        yield sums[middle] - sums[first], sums[last] - sums[middle]
+        left, centre, right = sums[first], sums[middle], sums[last]
+        yield centre - left, right - centre
+        one = one[at]
         first, last = np.where(one, middle, first), np.where(one, last, middle)
 
 
@@ -145,39 +153,42 @@ class BitMixer:
 def code_log10(one: np.ndarray, two: np.ndarray, four: np.ndarray, ranks: np.ndarray, train: np.ndarray, known: Words) -> np.ndarray:
     """The log10 probability of each rank after its contexts of one, two and four words.
 
-    Contexts are hashes of 32 bits.  ``train`` marks the words to learn from.  Equal cases are
+    Contexts are hashes of 32 bits; of the one of four words, 8 bits tell apart what comes before the
+    same two words.  ``train`` marks the words to learn from.  Equal cases are
     worked out once.
     """
     codes, sizes = rank_codes(ranks)
-    _, place = np.unique(four, return_inverse=True)
+    _, place = np.unique(two.astype(np.uint64) << np.uint64(8) | four, return_inverse=True)
     others = np.bincount(place, train)[place]
-    copied = (others > 0).astype(np.uint64) << np.uint64(1) | (others > train).astype(np.uint64)
+    copied = (others > 0).astype(np.uint64) << np.uint64(1) | (others > train)
     case = (two.astype(np.uint64) << np.uint64(WIDTH) | codes.astype(np.uint64)) << np.uint64(2) | copied
     kinds, first, which = np.unique(case, return_index=True, return_inverse=True)
-    times = np.bincount(which, train, len(kinds)).astype(np.int64)
-    copied, elsewhere = (kinds >> np.uint64(1) & np.uint64(1)).astype(np.int64), (kinds & np.uint64(1)).astype(np.int64)
+    times = np.bincount(which, train, len(kinds)).astype(np.int32)
+    codes, sizes, copied = codes[first], sizes[first].astype(np.int8), (kinds & np.uint64(3)).astype(np.int32)
     longer = kinds >> np.uint64(2)
-    shorter = one[first].astype(np.uint64) << np.uint64(WIDTH) | longer & _CODE
+    shorter = one[first].astype(np.uint64) << np.uint64(WIDTH) | codes.astype(np.uint64)
     order = np.argsort(shorter)
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    codes, sizes = codes[first], sizes[first]
-    total = np.zeros(len(kinds))
-    for depth, (short, long) in enumerate(zip(_bit_counts(shorter[order], times[order]), _bit_counts(longer, times), strict=True)):
-        at = np.flatnonzero(sizes > depth)
-        if not len(at):
-            break
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    total = np.zeros(len(kinds), np.float32)
+    by_one, by_two = _bit_counts(shorter[order], sizes[order], times[order]), _bit_counts(longer, sizes, times)
+    at = np.arange(len(kinds))
+    left, right = np.zeros(len(kinds), np.int64), np.full(len(kinds), known.total)  # training words before and up to the end of the same bits
+    for depth in range(int(sizes.max(initial=0))):
+        live = sizes[at] > depth
+        if not live.all():
+            rank = np.cumsum(sizes[order] > depth, dtype=np.int32) - 1
+            at, left, right = at[live], left[live], right[live]
+            place[order] = rank
         half = 1 << WIDTH - 1 - depth
         bit = (codes[at] & half) > 0
-        low = codes[at] & -2 * half
-        left, middle, right = (_words_below(c, known.below) for c in (low, low + half, low + 2 * half))
-        if depth == 0:
-            right = np.full(len(at), known.total)
-        seen = [(middle - left, right - middle), tuple(c[place[at]] for c in short), tuple(c[at] for c in long)]
+        middle = _words_below((codes[at] & -2 * half) + half, known)
+        seen = [(middle - left, right - middle), tuple(c[place[at]] for c in next(by_one)), next(by_two)]
         mixer = BitMixer()
-        own = np.flatnonzero(times[at])
-        mixer.learn([(zeros[own], ones[own]) for zeros, ones in seen], elsewhere[at[own]], bit[own], times[at[own]])
-        total[at] += mixer.log_probability(seen, copied[at], bit)
+        own = times[at] > 0
+        mixer.learn([(zeros[own], ones[own]) for zeros, ones in seen], copied[at[own]] & 1, bit[own], times[at[own]])
+        total[at] += mixer.log_probability(seen, copied[at] >> 1, bit)
+        left, right = np.where(bit, middle, left), np.where(bit, right, middle)
     return (total / np.log(10))[which]
 
 
@@ -230,9 +241,23 @@ def _common_words(counts: DataFrame) -> Words:
     return Words(hashes[by_hash], n[by_hash], ranks[by_hash], below, total, distinct, rest)
 
 
-def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One binary value per range of ``values``."""
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values[:1].nbytes).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+def _pack(columns: list[tuple[np.ndarray, int]], bounds: np.ndarray) -> pa.Array:
+    """One compressed value per range: whole numbers in the given number of bytes, byte by byte."""
+    planes = np.concatenate([c.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :size].T for c, size in columns])
+    codec = pa.Codec("zstd", 1)
+    return pa.array([codec.compress(planes[:, a:b].tobytes(), asbytes=True) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)], pa.binary())
+
+
+def _unpack(packed: pa.ChunkedArray, counts: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
+    """The columns of all ranges end to end; ``counts`` are the lengths of the ranges."""
+    codec, width = pa.Codec("zstd"), sum(sizes)
+    ranges = [np.frombuffer(codec.decompress(x, n * width, asbytes=True), np.uint8).reshape(width, n) for x, n in zip(packed.to_pylist(), counts.tolist(), strict=True)]
+    planes, columns = np.concatenate(ranges, axis=1), []
+    for start, size in zip(np.cumsum([0, *sizes]).tolist(), sizes, strict=False):
+        wide = np.zeros((planes.shape[1], 4), np.uint8)
+        wide[:, :size] = planes[start : start + size].T
+        columns.append(wide.view("<u4").ravel())
+    return columns
 
 
 def _before(values: np.ndarray, starts: np.ndarray, end: int | np.uint64) -> np.ndarray:
@@ -253,21 +278,6 @@ def _spread(one: np.ndarray, two: np.ndarray, often: tuple[np.ndarray, np.ndarra
     return (mix(mark) % np.uint64(parts)).astype(np.int64)
 
 
-def _packed(numbers: np.ndarray) -> np.ndarray:
-    """Numbers below 2**24 in three bytes each."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
-
-
-def _unpacked(data: np.ndarray) -> np.ndarray:
-    wide = np.zeros((len(data) // 3, 4), np.uint8)
-    wide[:, :3] = data.reshape(-1, 3)
-    return wide.view("<u4").ravel().astype(np.int64)
-
-
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
 def _blocks(batches: Iterator[pa.RecordBatch], known: Words, parts: int) -> Iterator[pa.RecordBatch]:
     """Deal the words of some documents out to parts; the first row also says what the documents are."""
     task, count = TaskContext.get().partitionId(), 0
@@ -306,9 +316,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], known: Words, parts: int) -> Iter
         block = task << 32 | count
         part = _spread(one, two, (often, _before(often, starts, ends)), (doc + (block << 16)).astype(np.uint64), parts)
         three = _before(two, starts, _END)
-        pair, four = mix(one + mix(two)), mix(three + mix(_before(three, starts, _END)))
-        one, two, four = ((mix(h) >> np.uint64(32)).astype(np.uint32) for h in (one, pair, pair ^ mix(four)))
-        order = np.argsort(part << 32 | one, kind="stable")
+        four = mix(three + mix(_before(three, starts, _END)))
+        one, two, four = (mix(h) >> np.uint64(32) for h in (one, two, four))
+        order = np.argsort(part << 32 | one.astype(np.int64), kind="stable")
         part = part[order]
         first = np.flatnonzero(np.diff(part, prepend=-1))
         bounds = np.append(first, len(part))
@@ -317,14 +327,12 @@ def _blocks(batches: Iterator[pa.RecordBatch], known: Words, parts: int) -> Iter
             [
                 pa.array(part[first]),
                 pa.array(np.full(len(first), block)),
-                _binary(one[order], bounds),
-                _binary(two[order], bounds),
-                _binary(four[order], bounds),
-                _binary(_packed(ranks[order]), bounds),
-                _binary(doc[order].astype(np.uint16), bounds),
+                pa.array(np.diff(bounds), pa.int32()),
+                _pack([(one[order], 4), (two[order], 3), (four[order], 1), (ranks[order], 3)], bounds),
+                _pack([(doc[order], 2)], bounds),
                 pa.array([sink.getvalue().to_pybytes(), *[None] * (len(first) - 1)], pa.binary()),
             ],
-            names=["part", "block", "one", "two", "four", "rank", "doc", "about"],
+            names=["part", "block", "n", "words", "doc", "about"],
         )
         count += 1
 
@@ -333,7 +341,9 @@ def _gather(block: pa.Table) -> pa.Table:
     """Add up the words of each document of a block."""
     (about,) = (x for x in block["about"].to_pylist() if x is not None)
     docs = pa.ipc.open_stream(about).read_all()
-    sums = np.bincount(_joined(block["doc"], np.uint16), _joined(block["score"], np.float32), len(docs))
+    n = block["n"].to_numpy()
+    (doc,), (score,) = _unpack(block["doc"], n, [2]), _unpack(block["score"], n, [2])
+    sums = np.bincount(doc, score.astype(np.uint16).view(np.float16), len(docs))
     return docs.set_column(docs.schema.get_field_index("score"), "score", pa.array(docs["score"].to_numpy() + sums))
 
 
@@ -357,14 +367,15 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
         return _blocks(batches, shared.value, parts)
 
     def score(part: pa.Table) -> pa.Table:
-        ranks = _unpacked(_joined(part["rank"], np.uint8))
-        contexts = (_joined(part[c], np.uint32) for c in ("one", "two", "four"))
-        found = code_log10(*contexts, ranks & KNOWN, ranks >> DIGITS, shared.value)
-        bounds = np.append(0, np.cumsum([len(x) // 2 for x in part["doc"].to_pylist()]))
-        return pa.table([part["block"], part["doc"], _binary(found.astype(np.float32), bounds), part["about"]], names=["block", "doc", "score", "about"])
-
-    dealt = texts.mapInArrow(deal, "part long, block long, one binary, two binary, four binary, rank binary, doc binary, about binary")
-    mixed = dealt.groupBy("part").applyInArrow(score, "block long, doc binary, score binary, about binary")
+        n = part["n"].to_numpy()
+        one, two, four, ranks = _unpack(part["words"], n, [4, 3, 1, 3])
+        two = (mix(one.astype(np.uint64) << np.uint64(32) | two) >> np.uint64(32)).astype(np.uint32)
+        found = code_log10(one, two, four, ranks.astype(np.int64) & KNOWN, ranks >> DIGITS, shared.value)
+        scores = _pack([(found.astype(np.float16).view(np.uint16), 2)], np.append(0, np.cumsum(n)))
+        return pa.table([part["block"], part["n"], part["doc"], scores, part["about"]], names=["block", "n", "doc", "score", "about"])
+
+    dealt = texts.mapInArrow(deal, "part long, block long, n int, words binary, doc binary, about binary")
+    mixed = dealt.groupBy("part").applyInArrow(score, "block long, n int, doc binary, score binary, about binary")
     scored = mixed.groupBy("block").applyInArrow(
         _gather, "doc_id long, n_tokens long, n_known long, n_bytes long, base_score double, score double, rare array<long>"
     )

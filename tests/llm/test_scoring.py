@@ -41,9 +41,11 @@ def test_bit_counts_equal_brute_force():
     for c, text, n in zip(contexts, texts, times.tolist(), strict=True):
         for depth in range(scoring.WIDTH):
             want[c, text[: depth + 1]] += n
-    for depth, (zeros, ones) in enumerate(scoring._bit_counts(keys[order], times)):
-        assert zeros.tolist() == [want[c, t[:depth] + "0"] for c, t in zip(contexts, texts, strict=True)]
-        assert ones.tolist() == [want[c, t[:depth] + "1"] for c, t in zip(contexts, texts, strict=True)]
+    sizes = scoring.rank_codes(np.array([words[k][1] for k in order]))[1]
+    for depth, (zeros, ones) in enumerate(scoring._bit_counts(keys[order], sizes, times)):
+        live = [(c, t[:depth]) for c, t, size in zip(contexts, texts, sizes, strict=True) if size > depth]
+        assert zeros.tolist() == [want[c, t + "0"] for c, t in live]
+        assert ones.tolist() == [want[c, t + "1"] for c, t in live]
 
 
 def test_probabilities_of_all_words_add_up_to_one():
@@ -52,7 +54,8 @@ def test_probabilities_of_all_words_add_up_to_one():
     seen, ranks = rng.integers(0, 3, 500), rng.integers(0, 7, 500)
     every = np.append(np.arange(7), scoring.KNOWN)
     one = np.append(seen, np.ones(8)).astype(np.uint32)
-    found = scoring.code_log10(one, one, np.arange(508).astype(np.uint32), np.append(ranks, every), np.arange(508) < 500, known)
+    four = np.append(rng.integers(0, 200, 500), np.full(8, 255)).astype(np.uint32)  # all eight words follow the same ones
+    found = scoring.code_log10(one, one, four, np.append(ranks, every), np.arange(508) < 500, known)
     assert 0.9 < (10 ** found[500:]).sum() <= 1  # what is missing belongs to ranks that no word has
 
 
