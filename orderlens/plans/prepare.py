@@ -21,6 +21,7 @@ from orderlens.functions.parsing import (
     strip_space,
     timestamp_from_trimmed,
 )
+from orderlens.plans.scratch import stored
 from orderlens.schema import (
     MEASURES,
     PREPARED_COLUMNS,
@@ -193,7 +194,7 @@ def invalid_cell_counts(raw: DataFrame, formats: list[str] | None = None, exampl
 
     One pass: the typed cells are unpivoted and reduced to one row per column and distinct
     invalid value (valid cells collapse into one row per column) by a partial aggregation.
-    Counts and examples both read that reduced table; examples are the ``examples``
+    That reduced table is stored, and counts and examples both read it; examples are the ``examples``
     smallest distinct invalid values, kept per task before the final shuffle.
     """
     trimmed = raw.select(
@@ -219,8 +220,11 @@ def invalid_cell_counts(raw: DataFrame, formats: list[str] | None = None, exampl
             )
         ).alias("cell")
     ).select("cell.*")
-    reduced = cells.groupBy("column_name", "bad").agg(
-        F.count_if("present").alias("present"), F.count_if(F.col("bad").isNotNull()).alias("invalid")
+    reduced = stored(
+        cells.groupBy("column_name", "bad").agg(
+            F.count_if("present").alias("present"), F.count_if(F.col("bad").isNotNull()).alias("invalid")
+        ),
+        "invalid-cells",
     )
     counts = reduced.groupBy("column_name").agg(F.sum("present").alias("present"), F.sum("invalid").alias("invalid"))
     first = Window.partitionBy("column_name").orderBy("bad")

@@ -12,7 +12,7 @@ from orderlens.operators import hierarchy as H
 from orderlens.operators import profile as PR
 from orderlens.operators import ranking as R
 from orderlens.operators import stats as X
-from orderlens.plans.prepare import cleaning_quarantine, prepare_orders
+from orderlens.plans.prepare import cleaning_quarantine, invalid_cell_counts, prepare_orders
 from orderlens.schema import PREPARED_COLUMNS
 
 
@@ -36,6 +36,18 @@ def test_preparation_keeps_ten_rows(prepared, spark):
     assert q == {"O11": "order_date", "O12": "total_sales"}
 
 
+def test_invalid_cells(spark):
+    got = {r["column_name"]: (r["present"], r["invalid"], r["examples"]) for r in invalid_cell_counts(fixture_raw(spark)).collect()}
+    assert got == {
+        "order_date": (12, 1, ["not-a-date"]),
+        "quantity_sold": (12, 0, []),
+        "unit_price": (12, 0, []),
+        "discount_pct": (12, 1, ["oops"]),
+        "total_sales": (12, 1, ["1,200"]),
+        "profit_margin": (11, 0, []),
+    }
+
+
 def test_kpis(prepared):
     k = A.kpi_summary(prepared).first()
     assert k["total_revenue"] == 4515 and k["total_orders"] == 10
