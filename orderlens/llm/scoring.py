@@ -122,17 +122,18 @@ class BitMixer:
     @staticmethod
     def inputs(seen: list[tuple[np.ndarray, np.ndarray]], copied: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds of each predictor, and the gate: how much the two longer contexts have seen, and ``copied``."""
-        odds = [np.log((ones + 0.4).astype(np.float32) / (zeros + 0.4).astype(np.float32)) for zeros, ones in seen]
+        few = np.float32(0.4)
+        odds = [np.log((ones.astype(np.float32) + few) / (zeros.astype(np.float32) + few)) for zeros, ones in seen]
         levels = [_LEVELS[np.minimum(zeros + ones, 32)] for zeros, ones in seen[1:]]
         return np.stack(odds), levels[0] * 5 + levels[1] + copied * 25
 
     def odds(self, values: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip(sum(self.weights[gate, k] * v for k, v in enumerate(values)), -11.9, 11.9)
+        return np.clip(sum(np.take(w, gate) * v for w, v in zip(self.weights.T.copy(), values, strict=True)), -11.9, 11.9)
 
     def learn(self, seen: list[tuple[np.ndarray, np.ndarray]], copied: np.ndarray, bit: np.ndarray, times: np.ndarray, batch: int = 1 << 15) -> None:
         """Learn online, each bit left out of the counts that predict it."""
         values, gate = self.inputs([(zeros - ~bit, ones - bit) for zeros, ones in seen], copied)
-        energy = np.ones(GATES)
+        energy, times = np.ones(GATES), times.astype(np.float32)
         odds = np.zeros(len(bit), np.float32)
         for a in range(0, len(bit), batch):
             x, g, n = values[:, a : a + batch], gate[a : a + batch], times[a : a + batch]
