@@ -1,6 +1,6 @@
 """Structured Streaming over a landing folder of order export files.
 
-Files are read oldest first, a bounded number per micro-batch, and cleaned with the same
+Files are read oldest first, a bounded number or size per micro-batch, and cleaned with the same
 expressions as the batch preparation, so a stream that has processed everything equals
 the batch result.  Progress and state live in the checkpoint folder; a restarted query
 resumes at the first uncommitted batch.
@@ -50,11 +50,19 @@ INGEST_COLUMNS = [
 ]
 
 
-def order_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw export rows of the Parquet files landing under ``landing``, oldest first."""
+def order_stream(
+    spark: SparkSession, landing: str, files_per_batch: int = 1, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The raw export rows of the Parquet files landing under ``landing``, oldest first.
+
+    A micro-batch takes ``files_per_batch`` files or, if given, as many waiting files as fit in
+    ``bytes_per_batch``, at least one.  Every micro-batch commits all state
+    partitions, so a backlog of many small files is best bounded by size.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("latestFirst", "false")
         .option("recursiveFileLookup", "true")
         .parquet(landing)

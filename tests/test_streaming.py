@@ -3,12 +3,21 @@
 import os
 import tempfile
 
+import pytest
 from fixture import fixture_raw
 from oracle import same_rows
 from orderlens.operators import aggregates as A
 from orderlens.plans.prepare import prepare_orders
 from orderlens.streaming import orders as ST
 
+# How the totals of each running aggregate are read, and the batch result that they equal.
+VIEWS = {
+    "customer_counts": (ST.customer_counts_view, A.customer_order_counts),
+    "customer_ledger": (ST.kpi_view, A.kpi_summary),
+    "monthly_revenue": (ST.monthly_revenue_view, A.monthly_revenue),
+    "status_counts": (ST.status_share_view, A.status_share),
+}
+
 
 def _land(raw, landing, file_id):
     raw.where(raw.file_id == file_id).coalesce(1).write.parquet(os.path.join(landing, f"part-{file_id:04d}"))
@@ -73,3 +82,20 @@ def test_totals_read_from_a_snapshot_equal_the_batch_result(spark):
     # A bound before the newest snapshot falls back to the older one.
     older = ST.customer_counts_view(ST.current_totals(spark, result, "customer_counts", snapshots, upto=1))
     assert same_rows(older.toPandas(), first_two) is None
+
+
+@pytest.mark.parametrize("kind", ["customer_counts"])
+def test_waiting_files_share_a_batch_bounded_by_size(spark, kind):
+    # The fixture rows split into three small export files that wait together.
+    base = fixture_raw(spark)
+    raw = base.withColumn("file_id", (base.sheet_row % 3 + 1).cast("bigint"))
+    root = tempfile.mkdtemp(prefix="orderlens-backlog-")
+    landing, result, checkpoint = (os.path.join(root, d) for d in ("landing", "result", "checkpoint"))
+    for file_id in (1, 2, 3):
+        _land(raw, landing, file_id)
+    stream = ST.order_stream(spark, landing, bytes_per_batch=1 << 30)
+    ST.start_running_aggregate(stream, kind, result, checkpoint).awaitTermination()
+    assert os.listdir(result) == ["batch_id=0"]
+    view, expected = VIEWS[kind]
+    got = view(ST.current_totals(spark, result, kind))
+    assert same_rows(got.toPandas(), expected(prepare_orders(raw)).toPandas()) is None
