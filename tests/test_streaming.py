@@ -84,7 +84,7 @@ def test_totals_read_from_a_snapshot_equal_the_batch_result(spark):
     assert same_rows(older.toPandas(), first_two) is None
 
 
-@pytest.mark.parametrize("kind", ["customer_counts", "customer_ledger", "monthly_revenue"])
+@pytest.mark.parametrize("kind", ["customer_counts", "customer_ledger", "monthly_revenue", "status_counts"])
 def test_waiting_files_share_a_batch_bounded_by_size(spark, kind):
     # The fixture rows split into three small export files that wait together.
     base = fixture_raw(spark)
