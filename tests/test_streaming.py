@@ -99,3 +99,20 @@ def test_waiting_files_share_a_batch_bounded_by_size(spark, kind):
     view, expected = VIEWS[kind]
     got = view(ST.current_totals(spark, result, kind))
     assert same_rows(got.toPandas(), expected(prepare_orders(raw)).toPandas()) is None
+
+
+def test_waiting_files_are_prepared_in_one_batch(spark):
+    # The fixture rows split into three small export files; the last lands after a stop.
+    base = fixture_raw(spark)
+    raw = base.withColumn("file_id", (base.sheet_row % 3 + 1).cast("bigint"))
+    root = tempfile.mkdtemp(prefix="orderlens-ingest-")
+    landing, output, checkpoint = (os.path.join(root, d) for d in ("landing", "output", "checkpoint"))
+    for files in ((1, 2), (3,)):
+        for file_id in files:
+            _land(raw, landing, file_id)
+        stream = ST.order_stream(spark, landing, bytes_per_batch=1 << 30)
+        ST.start_incremental_ingest(stream, output, checkpoint).awaitTermination()
+    commits = [name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()]
+    assert sorted(commits) == ["0", "1"]
+    expected = prepare_orders(raw, keep=ST.LINEAGE).select(*ST.INGEST_COLUMNS)
+    assert same_rows(ST.read_ingested(spark, output).toPandas(), expected.toPandas()) is None
