@@ -137,11 +137,11 @@ def repeated_spans(docs: DataFrame, rule: Rule, locate: Locate) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _chunks(batches):
-            located = locate(group, rule)
-            rows = [(s.anchor, s.digest, a, b) for s, spans in zip(group, located, strict=True) for a, b in spans]
-            columns = list(zip(*rows, strict=True)) or [[]] * 4
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["anchor", "digest", "a", "b"])
+            located = [merge([{"start": a, "stop": b} for a, b in spans]) for spans in locate(group, rule)]
+            rows = [(s.anchor, s.digest, [{"start": a, "stop": b} for a, b in spans]) for s, spans in zip(group, located, strict=True) if spans]
+            columns = list(zip(*rows, strict=True)) or [[]] * 3
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["anchor", "digest", "parts"])
 
     partial = (
         _rows(docs)
@@ -150,14 +150,17 @@ def repeated_spans(docs: DataFrame, rule: Rule, locate: Locate) -> DataFrame:
         .mapInArrow(cut, "anchor long, digest long, data binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "digest")
-        .mapInArrow(compare, "anchor long, digest long, a int, b int")
+        .mapInArrow(compare, "anchor long, digest long, parts array<struct<start:int,stop:int>>")
     )
-    entire = kinds.where("n > 1").select(*kind, F.lit(0).alias("a"), (F.col("example.stop") - F.col("example.start")).alias("b"))
+    whole = F.struct(F.lit(0).alias("start"), (F.col("example.stop") - F.col("example.start")).alias("stop"))
+    entire = kinds.where("n > 1").select(*kind, F.array(whole).alias("parts"))
+    # one row per kind, so that a segment meets its covered parts once, however many they are
+    covered = partial.unionByName(entire).groupBy(*kind).agg(F.flatten(F.collect_list("parts")).alias("parts"))
     return (
-        found.join(partial.unionByName(entire), kind)
-        .select("doc_id", F.struct((F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("stop")).alias("span"))
+        found.join(covered, kind)
+        .select("doc_id", F.expr("transform(parts, p -> struct(start + p.start as start, start + p.stop as stop))").alias("spans"))
         .groupBy("doc_id")
-        .agg(F.collect_set("span").alias("spans"))
+        .agg(F.flatten(F.collect_set("spans")).alias("spans"))
     )
 
 

@@ -11,11 +11,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from orderlens.llm import chat, decontamination, extraction, neardup, phrases, quality, scoring, subwords, suffixes, topk
+from orderlens.llm import chat, decontamination, extraction, neardup, phrases, quality, repeats, scoring, subwords, suffixes, topk
 
 DOC = "doc_id long, text string, spans int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -317,3 +318,21 @@ def test_benchmark_items_equal_brute_force(spark):
     tables = [spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(t)], f"{key} long, text string") for t, key in ((texts, "doc_id"), (items, "item_id"))]
     got = {(r.doc_id, r.item_id): r.similarity for r in decontamination.find_benchmark_items(*tables).collect()}
     assert len(want) > 150 and got == pytest.approx(want)
+
+
+def test_a_segment_meets_its_repeated_parts_once(spark):
+    # Made-up words; both documents hold a passage of 60 words.
+    shared = " ".join(f"s{i}" for i in range(60))
+    docs = spark.createDataFrame([(k, f"a{k} b{k} {shared} c{k}") for k in (1, 2)], "doc_id long, text string")
+
+    def every_window(segments, rule):
+        """Each window of the passage as a range of its own, so that ranges overlap."""
+        texts = [s.data.decode().split() for s in segments]
+        return [[(k, k + rule.window) for k in range(len(t) - rule.window + 1) if all(w[0] == "s" for w in t[k : k + rule.window])] for t in texts]
+
+    rows = repeats.repeated_spans(docs, phrases.RULE, every_window).collect()
+    assert len(rows) == 2
+    for row in rows:
+        doc, *_ = phrases.RULE.segments(pa.array([f"a{row.doc_id} b{row.doc_id} {shared} c{row.doc_id}"]))
+        assert len(row.spans) <= len(doc)
+        assert repeats.merge(row.spans) == [(2, 62)]
