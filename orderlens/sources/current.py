@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans.prepare import LANDED_ORDERS_SQL
-from orderlens.schema import LINEAGE_COLUMNS, PREPARED_COLUMNS
+from orderlens.plans.prepare import LANDED_ORDERS_SQL, derive_columns
+from orderlens.schema import LINEAGE_COLUMNS, PREPARED_COLUMNS, SHEET_COLUMNS
 
 _COLUMNS = [*LINEAGE_COLUMNS, *PREPARED_COLUMNS]
+_SENT = {*LINEAGE_COLUMNS, *SHEET_COLUMNS}
 
 
 def newest_versions(orders: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -22,11 +23,17 @@ def newest_versions(orders: DataFrame, by: list[str] | None = None) -> DataFrame
 
     ``orders`` are prepared orders with ``file_id``, ``sheet_row`` and ``loaded_at``.  Rows without
     an order id cannot be matched and all stay.  Partial aggregation folds resent rows in each task.
+    Columns that follow from others are left out of the exchange and derived again after it.
     """
     alone = F.when(F.col("order_id").isNull(), F.monotonically_increasing_id())
-    order = ["loaded_at", *(c for c in _COLUMNS if c != "loaded_at")]
+    order = ["loaded_at", *(c for c in _COLUMNS if c in _SENT and c not in ("loaded_at", "order_id"))]
     kept = orders.withColumn("_alone", alone).groupBy("order_id", "_alone", *(by or [])).agg(F.max(F.struct(*order)).alias("_row"))
-    return kept.select(*(F.col("_row")[c].alias(c) for c in _COLUMNS))
+    return derive_columns(kept.select("order_id", *(F.col("_row")[c].alias(c) for c in order))).select(*_COLUMNS)
+
+
+def file_versions(orders: DataFrame) -> DataFrame:
+    """The newest version of each order in each file, dealt out by file in one exchange."""
+    return newest_versions(orders.repartition("file_id"), by=["file_id"])
 
 
 def land_orders(orders: DataFrame, store: str) -> None:
@@ -35,9 +42,7 @@ def land_orders(orders: DataFrame, store: str) -> None:
     The rows of a file replace what the store has of that file, so a repeated or resumed
     landing changes nothing.  Each file must be complete.
     """
-    newest_versions(orders, by=["file_id"]).repartition("file_id").write.partitionBy("file_id").option("partitionOverwriteMode", "dynamic").mode(
-        "overwrite"
-    ).parquet(store)
+    file_versions(orders).write.partitionBy("file_id").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(store)
 
 
 def read_current(spark: SparkSession, store: str) -> DataFrame:

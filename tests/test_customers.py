@@ -12,7 +12,7 @@ from oracle import same_rows
 from orderlens.functions.distributions import chi2_sf, norm_sf
 from orderlens.operators import customers, demand, ranktests
 from orderlens.plans.prepare import prepare_orders
-from orderlens.plans.scratch import scratch_dir
+from orderlens.plans.scratch import scratch_dir, stored
 from orderlens.schema import LINEAGE_COLUMNS, RAW_SCHEMA, SHEET_COLUMNS
 from orderlens.sources import current
 
@@ -50,6 +50,15 @@ def test_landing_order_and_repeats_change_nothing(spark):
     assert same_rows(current.read_current(spark, store).toPandas(), whole) is None
 
 
+def test_a_file_is_dealt_out_once_and_without_derived_columns(spark):
+    table = prepare_orders(spark.createDataFrame([raw_row(1, 1, "O1", "5", 1)], RAW_SCHEMA), keep=tuple(LINEAGE_COLUMNS))
+    plan = current.file_versions(stored(table, "orders"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    (scan,) = [line for line in plan.splitlines() if "FileScan" in line]
+    assert "month_name" not in scan
+    assert "customer_name" in scan
+
+
 def test_scores_count_the_strictly_worse(spark):
     rng = random.Random(2)
     table = orders(spark, [(f"C{rng.randrange(57)}", rng.randrange(30), rng.randrange(4)) for _ in range(300)])
