@@ -34,6 +34,13 @@ def test_basket_rules_equal_brute_force(spark):
     assert all(np.allclose(got[k], want[k]) for k in want)
 
 
+def test_baskets_are_gathered_in_one_exchange_by_order(spark):
+    lines = spark.range(50).selectExpr("id % 7 as l_orderkey", "id % 5 as l_partkey")
+    parts = spark.range(5).selectExpr("id as p_partkey", "concat('p', id) as p_name")
+    gathered = baskets.order_items(lines, parts).groupBy("l_orderkey").agg(F.collect_set("item"))
+    assert gathered._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(l_orderkey") == 1
+
+
 def test_unusual_orders_score_highest(spark):
     rng = np.random.default_rng(2)
     rows = [(f"O{k}", *map(float, r)) for k, r in enumerate(rng.normal(10, 1, (3000, 5)))]
