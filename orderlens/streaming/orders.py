@@ -19,10 +19,11 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlens.plans.prepare import prepare_orders
 from orderlens.schema import RAW_SCHEMA
+from orderlens.session import cleaning_settings
 
 LINEAGE = ("file_id", "sheet_row")
 
@@ -69,8 +70,17 @@ def order_stream(
     )
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+def _start(
+    writer: DataStreamWriter,
+    spark: SparkSession,
+    available_now: bool,
+    output: str | None = None,
+    settings: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Start the stream; it keeps the session settings that hold at this moment."""
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    with cleaning_settings(spark, settings):
+        return writer.start(output)
 
 
 def start_incremental_ingest(
@@ -91,7 +101,7 @@ def start_incremental_ingest(
         .outputMode("append")
         .partitionBy("year")
     )
-    return _trigger(writer, available_now).start(output)
+    return _start(writer, stream.sparkSession, available_now, output)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
@@ -136,12 +146,17 @@ def start_running_aggregate(
     result: str,
     checkpoint: str,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain one of :data:`AGGREGATES` over the cleaned stream.
 
     The state store holds one row per key; each micro-batch writes only the keys it
     updated.  The partial aggregation before the state shuffle combines hot keys (such
     as the guest customer) inside each task.
+
+    Every micro-batch commits each of the ``state_partitions`` (default: the session's
+    shuffle partitions), also those without changes, so their number should follow the
+    size of the state.  A checkpoint keeps the number that it began with.
     """
     keys, aggs = AGGREGATES[kind]
     rows = prepare_orders(stream)
@@ -158,7 +173,8 @@ def start_running_aggregate(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
     )
-    return _trigger(writer, available_now).start()
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else None
+    return _start(writer, stream.sparkSession, available_now, settings=settings)
 
 
 def _latest_snapshot(

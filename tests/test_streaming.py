@@ -116,3 +116,22 @@ def test_waiting_files_are_prepared_in_one_batch(spark):
     assert sorted(commits) == ["0", "1"]
     expected = prepare_orders(raw, keep=ST.LINEAGE).select(*ST.INGEST_COLUMNS)
     assert same_rows(ST.read_ingested(spark, output).toPandas(), expected.toPandas()) is None
+
+
+def test_state_partitions_are_chosen_at_the_first_start(spark):
+    # A restart keeps the partitions of the checkpoint; the session keeps its own setting.
+    raw = fixture_raw(spark)
+    root = tempfile.mkdtemp(prefix="orderlens-state-")
+    landing, result, checkpoint = (os.path.join(root, d) for d in ("landing", "result", "checkpoint"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for part, partitions in ((0, 3), (1, 5)):
+        raw.where(raw.sheet_row % 2 == part).coalesce(1).write.parquet(os.path.join(landing, str(part)))
+        stream = ST.order_stream(spark, landing)
+        ST.start_running_aggregate(
+            stream, "customer_ledger", result, checkpoint, state_partitions=partitions
+        ).awaitTermination()
+    stored = [name for name in os.listdir(os.path.join(checkpoint, "state", "0")) if name.isdigit()]
+    assert sorted(stored) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    got = ST.kpi_view(ST.current_totals(spark, result, "customer_ledger"))
+    assert same_rows(got.toPandas(), A.kpi_summary(prepare_orders(raw)).toPandas()) is None
