@@ -135,3 +135,20 @@ def test_state_partitions_are_chosen_at_the_first_start(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     got = ST.kpi_view(ST.current_totals(spark, result, "customer_ledger"))
     assert same_rows(got.toPandas(), A.kpi_summary(prepare_orders(raw)).toPandas()) is None
+
+
+def test_ingest_cleans_with_compiled_projections(spark):
+    # The session's own limit would leave the cleaning of all columns to the interpreter.
+    root = tempfile.mkdtemp(prefix="orderlens-compiled-")
+    landing, output, checkpoint = (os.path.join(root, d) for d in ("landing", "output", "checkpoint"))
+    fixture_raw(spark).coalesce(1).write.parquet(landing)
+    key, before = "spark.sql.codegen.hugeMethodLimit", spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    spark.conf.set(key, "65535")
+    try:
+        query = ST.start_incremental_ingest(ST.order_stream(spark, landing), output, checkpoint)
+        query.awaitTermination()
+        assert spark.conf.get(key) == "65535"
+    finally:
+        spark.conf.set(key, before)
+    used = query._jsq.streamingQuery().lastExecution().sparkSession().conf().get(key)
+    assert used == "8000"
