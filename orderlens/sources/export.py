@@ -21,6 +21,7 @@ from orderlens.operators import hierarchy as H
 from orderlens.operators import ranking as R
 from orderlens.operators import sampling as S
 from orderlens.operators import stats as X
+from orderlens.plans.jobs import ROW_IDENTITY
 from orderlens.plans.prepare import write_prepared
 from orderlens.plans.scratch import scratch_dir
 from orderlens.sources.orders import read_order_lines, read_table
@@ -32,7 +33,7 @@ def report_pages(stages: DataFrame, presets: dict[str, S.SamplePreset]) -> list[
     """The report's pages in order, each with its named results in order."""
 
     def sample(name: str) -> Result:
-        return lambda df: S.preset_sample(df, presets[name])
+        return lambda df: S.preset_sample(df, presets[name], ROW_IDENTITY)
 
     return [
         ("overview", [("monthly_trend", A.monthly_revenue), ("kpi_table", lambda df: kpi_labels(A.kpi_summary(df)))]),
@@ -103,7 +104,7 @@ def report_pages(stages: DataFrame, presets: dict[str, S.SamplePreset]) -> list[
             "statistical",
             [
                 ("ols_coef", X.ols_coefficients),
-                ("qq_plot", lambda df: X.qq_points(S.preset_sample(df, presets["qq_input"]))),
+                ("qq_plot", lambda df: X.qq_points(S.preset_sample(df, presets["qq_input"], ROW_IDENTITY))),
                 ("corr_heatmap", X.correlation_matrix),
             ],
         ),
@@ -133,6 +134,9 @@ def results_export(
 ) -> DataFrame:
     """Prepare ``raw`` once, write every result table under ``out`` and return the manifest.
 
+    The stored table keeps each order's file and row, so a sample reads these two and its own
+    columns instead of whole rows.
+
     Results are small aggregates of the stored prepared table, each a job whose last
     stages have few tasks, so up to ``parallel_writes`` of them run at once to keep the
     cluster busy.  Every result is its own written table: a failed job is retried alone
@@ -140,7 +144,7 @@ def results_export(
     """
     spark = raw.sparkSession
     prepared_path = os.path.join(out, "prepared")
-    write_prepared(raw, prepared_path, mode=mode)
+    write_prepared(raw, prepared_path, mode=mode, keep=ROW_IDENTITY)
     df = spark.read.parquet(prepared_path)
     pages = report_pages(stages, S.load_presets(presets))
     builds: dict[str, Result] = {}

@@ -5,6 +5,7 @@ import tempfile
 
 from oracle import same_rows
 from orderlens.operators import aggregates as A
+from orderlens.plans import jobs
 from orderlens.plans.prepare import prepare_orders
 from orderlens.sources.export import results_export
 from orderlens.sources.orders import read_order_lines, read_table
@@ -25,3 +26,6 @@ def test_export_writes_every_result_and_manifest(spark, data_root):
     written = spark.read.parquet(os.path.join(out, "monthly_trend")).toPandas()
     direct = A.monthly_revenue(prepare_orders(raw)).toPandas()
     assert same_rows(written, direct) is None
+    # Samples are drawn by file and row, so they hold the rows of the sample queries.
+    sampled = spark.read.parquet(os.path.join(out, "discount_margin_scatter")).toPandas()
+    assert same_rows(sampled, jobs.discount_margin_sample(spark, tables).toPandas()) is None
