@@ -59,12 +59,15 @@ def order_stream(
     A micro-batch takes ``files_per_batch`` files or, if given, as many waiting files as fit in
     ``bytes_per_batch``, at least one.  Every micro-batch commits all state
     partitions, so a backlog of many small files is best bounded by size.
+
+    ``landing`` is a folder or a path pattern.  A file counts as new however old its modification time is.
     """
     limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(RAW_SCHEMA)
         .option(*limit)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
