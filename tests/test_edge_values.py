@@ -17,6 +17,12 @@ def test_second_sixty_is_no_time(spark):
     assert [r.x is None for r in df.select(parse_timestamp("t").alias("x")).collect()] == [True, False]
 
 
+def test_a_date_followed_by_a_line_separator_is_no_date(spark):
+    # Only the white space that is trimmed may follow a date.
+    df = spark.createDataFrame([("2020-01-01\u0085",), ("2020-01-01 10:00:00\u2028",), ("2020-01-01\n",)], "t string")
+    assert [r.x is None for r in df.select(parse_timestamp("t").alias("x")).collect()] == [True, True, False]
+
+
 def test_infinite_revenue_has_no_bin(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (math.inf,), (math.nan,)], "revenue double")
     assert [(r.n, r.density) for r in revenue_histogram(df).collect()] == [(2, 1 / 500)]
