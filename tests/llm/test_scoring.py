@@ -7,6 +7,7 @@ import collections
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +88,15 @@ def test_frequent_contexts_are_dealt_to_several_parts():
     assert np.bincount(same, minlength=64).max() < n / 8
     rare = scoring._spread(one, one, (often // 50, often), np.arange(n).astype(np.uint64), 64)
     assert len(set(rare.tolist())) == 1
+
+
+def test_scores_travel_by_document_in_little_space():
+    rng = np.random.default_rng(6)
+    counts = rng.integers(1, 6000, 20)
+    doc = np.concatenate([rng.integers(0, 500, n) for n in counts])
+    score = -rng.gamma(2, 1.2, counts.sum())
+    packed = scoring._pack_scores(doc, score, counts)
+    assert packed.nbytes < 2.2 * counts.sum()  # the scores alone are two bytes each
+    got_doc, got = scoring._unpack_scores(pa.chunked_array([packed]), counts)
+    block = np.repeat(np.arange(20), counts) * 500
+    assert np.array_equal(np.bincount(block + got_doc, got, 10000), np.bincount(block + doc, score.astype(np.float16), 10000))
