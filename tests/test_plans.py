@@ -7,6 +7,7 @@ import re
 import pytest
 from duckdb import connect
 
+from orderlens.operators import distribution as D
 from orderlens.operators.distribution import discount_density, margin_violins, revenue_kde
 from orderlens.plans import jobs
 from orderlens.sources.orders import read_order_lines
@@ -25,6 +26,14 @@ def test_region_tests_scan_once(spark, data_root, job, scans):
     assert _plan(job(spark, f"{data_root}/sf0.001")).count("FileScan parquet") == scans
 
 
+@pytest.mark.parametrize(
+    "summary",
+    [D.measure_boxes, D.category_margin_boxes, D.category_status_boxes, D.margin_violins, D.quantity_distribution, D.discount_distribution],
+)
+def test_distributions_scan_once(spark, data_root, summary):
+    assert _plan(summary(jobs.prepared(spark, f"{data_root}/sf0.001"))).count("FileScan parquet") == 1
+
+
 def test_samples_read_only_their_columns(spark, data_root):
     plan = _plan(jobs.price_sales_sample(spark, f"{data_root}/sf0.001"))
     read = " ".join(re.findall(r"ReadSchema: (\S+)", plan))
