@@ -83,13 +83,18 @@ ORDER BY revenue DESC, product_category"""
 )
 
 
-def _counts(df: DataFrame, key: str) -> DataFrame:
-    return _keyed(df, key).groupBy(key).agg(F.count(F.lit(1)).alias("orders"))
+def _counts(df: DataFrame, key: str, orders: str | None = None) -> DataFrame:
+    """Orders per ``key``; ``orders`` names a column that says how many orders a row stands for."""
+    total = F.count(F.lit(1)) if orders is None else F.sum(orders)
+    return _keyed(df, key).groupBy(key).agg(total.alias("orders"))
 
 
-def payment_counts(df: DataFrame) -> DataFrame:
-    """Orders per payment method (exact text), most frequent first."""
-    return _counts(df, "payment_method").orderBy(F.desc("orders"), "payment_method")
+def payment_counts(df: DataFrame, orders: str | None = None) -> DataFrame:
+    """Orders per payment method (exact text), most frequent first.
+
+    ``orders`` names the column with the number of orders if ``df`` holds counts instead of orders.
+    """
+    return _counts(df, "payment_method", orders).orderBy(F.desc("orders"), "payment_method")
 
 
 def _count_sql(key: str) -> str:
@@ -102,9 +107,12 @@ def _count_sql(key: str) -> str:
 PAYMENT_COUNTS_SQL = _count_sql("payment_method")
 
 
-def status_share(df: DataFrame) -> DataFrame:
-    """Orders per order status and their percent of all rows that have a status."""
-    return _share(_counts(df, "order_status"), "orders", "share_pct").orderBy(F.desc("orders"), "order_status")
+def status_share(df: DataFrame, orders: str | None = None) -> DataFrame:
+    """Orders per order status and their percent of all orders that have a status.
+
+    ``orders`` as in :func:`payment_counts`.
+    """
+    return _share(_counts(df, "order_status", orders), "orders", "share_pct").orderBy(F.desc("orders"), "order_status")
 
 
 STATUS_SHARE_SQL = with_prepared(
@@ -115,9 +123,9 @@ ORDER BY orders DESC, order_status"""
 )
 
 
-def category_counts(df: DataFrame) -> DataFrame:
-    """Orders per product category, most frequent first."""
-    return _counts(df, "product_category").orderBy(F.desc("orders"), "product_category")
+def category_counts(df: DataFrame, orders: str | None = None) -> DataFrame:
+    """Orders per product category, most frequent first; ``orders`` as in :func:`payment_counts`."""
+    return _counts(df, "product_category", orders).orderBy(F.desc("orders"), "product_category")
 
 
 CATEGORY_COUNTS_SQL = _count_sql("product_category")

@@ -2,8 +2,9 @@
 
 The prepared table is written once (partitioned by year) and every result reads it back,
 so the export text is parsed a single time and each result's lineage starts at a stored
-table.  Each result becomes ``<out>/<name>``; the manifest of pages is ``<out>/manifest``
-and the statistical test table ``<out>/statistical_tests``.
+table.  Results that only count orders or rank products read small stored totals instead.
+Each result becomes ``<out>/<name>``; the manifest of pages is ``<out>/manifest`` and the
+statistical test table ``<out>/statistical_tests``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.functions.formatting import kpi_labels
 from orderlens.operators import aggregates as A
@@ -23,14 +25,18 @@ from orderlens.operators import sampling as S
 from orderlens.operators import stats as X
 from orderlens.plans.jobs import ROW_IDENTITY
 from orderlens.plans.prepare import write_prepared
-from orderlens.plans.scratch import scratch_dir
+from orderlens.plans.scratch import scratch_dir, stored
 from orderlens.sources.orders import read_order_lines, read_table
 
 Result = Callable[[DataFrame], DataFrame]
 
 
 def report_pages(stages: DataFrame, presets: dict[str, S.SamplePreset]) -> list[tuple[str, list[tuple[str, Result]]]]:
-    """The report's pages in order, each with its named results in order."""
+    """The report's pages in order, each with its named results in order.
+
+    Results named in :data:`COUNT_RESULTS` are built from numbers of orders, those in
+    :data:`PRODUCT_RESULTS` from the revenue of each product, the others from the prepared orders.
+    """
 
     def sample(name: str) -> Result:
         return lambda df: S.preset_sample(df, presets[name], ROW_IDENTITY)
@@ -50,8 +56,8 @@ def report_pages(stages: DataFrame, presets: dict[str, S.SamplePreset]) -> list[
             "composition",
             [
                 ("category_donut", A.category_share),
-                ("payment_method", A.payment_counts),
-                ("order_status", A.status_share),
+                ("payment_method", lambda df: A.payment_counts(df, "orders")),
+                ("order_status", lambda df: A.status_share(df, "orders")),
                 ("treemap", H.region_category_rollup),
                 ("stacked_bar_yr", A.year_category_revenue),
             ],
@@ -78,7 +84,7 @@ def report_pages(stages: DataFrame, presets: dict[str, S.SamplePreset]) -> list[
         (
             "univariate",
             [
-                ("uni_cat", A.category_counts),
+                ("uni_cat", lambda df: A.category_counts(df, "orders")),
                 ("uni_discount", D.discount_distribution),
                 ("uni_cust_freq", D.customer_frequency),
             ],
@@ -120,6 +126,13 @@ def report_pages(stages: DataFrame, presets: dict[str, S.SamplePreset]) -> list[
     ]
 
 
+# Results that need only numbers of orders, each by one of the keys.
+COUNT_KEYS = ["product_category", "order_status", "payment_method"]
+COUNT_RESULTS = {"payment_method", "order_status", "uni_cat"}
+
+# Results that need only the revenue of each product.
+PRODUCT_RESULTS = {"top10_products", "pareto"}
+
 # Results that are listed only when they have rows.
 CONDITIONAL_RESULTS = {"funnel"}
 
@@ -137,7 +150,8 @@ def results_export(
     The stored table keeps each order's file and row, so a sample reads these two and its own
     columns instead of whole rows.
 
-    Results are small aggregates of the stored prepared table, each a job whose last
+    Order counts, product revenue and the KPI labels are stored first, as several results
+    need them.  Results are small aggregates of the stored tables, each a job whose last
     stages have few tasks, so up to ``parallel_writes`` of them run at once to keep the
     cluster busy.  Every result is its own written table: a failed job is retried alone
     and never recomputes the others.
@@ -151,14 +165,21 @@ def results_export(
     for _, results in pages:
         for name, build in results:
             builds.setdefault(name, build)
-    builds["kpi_labels"] = lambda d: kpi_labels(A.kpi_summary(d))
     builds["statistical_tests"] = X.statistical_tests_summary
+    shared = {
+        "order-counts": df.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("orders")),
+        "product-revenue": df.groupBy("product_name").agg(F.sum("revenue").alias("revenue")),
+        "kpi-labels": builds["kpi_table"](df),
+    }
 
     def write(item: tuple[str, Result]) -> None:
         name, build = item
-        build(df).write.mode(mode).parquet(os.path.join(out, name))
+        source = counts if name in COUNT_RESULTS else products if name in PRODUCT_RESULTS else df
+        build(source).write.mode(mode).parquet(os.path.join(out, name))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        counts, products, labels = pool.map(stored, shared.values(), shared)
+        builds["kpi_table"] = builds["kpi_labels"] = lambda _: labels
         list(pool.map(write, builds.items()))
     manifest = []
     for page_no, (page, results) in enumerate(pages, start=1):

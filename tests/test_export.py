@@ -3,8 +3,13 @@
 import os
 import tempfile
 
+from fixture import fixture_raw
 from oracle import same_rows
+from pyspark.sql import functions as F
+
+from orderlens.functions.formatting import kpi_labels
 from orderlens.operators import aggregates as A
+from orderlens.operators import ranking as R
 from orderlens.plans import jobs
 from orderlens.plans.prepare import prepare_orders
 from orderlens.sources.export import results_export
@@ -29,3 +34,39 @@ def test_export_writes_every_result_and_manifest(spark, data_root):
     # Samples are drawn by file and row, so they hold the rows of the sample queries.
     sampled = spark.read.parquet(os.path.join(out, "discount_margin_scatter")).toPandas()
     assert same_rows(sampled, jobs.discount_margin_sample(spark, tables).toPandas()) is None
+
+
+def test_order_counts_and_product_ranks_read_stored_totals(spark, data_root, monkeypatch):
+    # The fixture rows come twice, some without a product, category or status.
+    base = fixture_raw(spark)
+    raw = base.unionByName(base).withColumns(
+        {c: F.when(F.col("sheet_row") % n != 0, F.col(c)) for n, c in ((3, "product_name"), (4, "product_category"), (5, "order_status"))}
+    )
+    tables = os.path.join(data_root, "sf0.001")
+    results = {
+        "payment_method": (A, "payment_counts"),
+        "order_status": (A, "status_share"),
+        "uni_cat": (A, "category_counts"),
+        "top10_products": (R, "top_products"),
+        "pareto": (R, "product_pareto"),
+        "kpi_table": (A, "kpi_summary"),
+    }
+    expected = {name: getattr(module, f)(prepare_orders(raw)).toPandas() for name, (module, f) in results.items()}
+    expected["kpi_table"] = expected["kpi_labels"] = kpi_labels(A.kpi_summary(prepare_orders(raw))).toPandas()
+    from_orders = []
+
+    def noted(f):
+        def run(df, *more):
+            if any("/prepared/" in path for path in df.inputFiles()):
+                from_orders.append(f.__name__)
+            return f(df, *more)
+
+        return run
+
+    for module, f in results.values():
+        monkeypatch.setattr(module, f, noted(getattr(module, f)))
+    out = tempfile.mkdtemp(prefix="orderlens-export-")
+    results_export(raw, read_table(spark, tables, "funnel_stages"), read_table(spark, tables, "sample_presets"), out)
+    assert from_orders == ["kpi_summary"]
+    for name, rows in expected.items():
+        assert same_rows(spark.read.parquet(os.path.join(out, name)).toPandas(), rows) is None, name
