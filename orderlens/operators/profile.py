duplicate_order_ids: exchange digests instead of whole order rows

Symptom: Finding repeated order ids in 0.07 GB of orders wrote 939 MB of shuffle and read 1396 MB.
Evidence: Both exchanges carried the smallest and the largest full row of every id, although most ids occur once, and comparing whole rows made Spark sort them before each aggregation.
Fix: Two 64-bit hashes stand for the 15 cells of a row; rows are copies when both hashes agree. Missing and empty cells stay different. Different rows could only pass as copies if both hashes collided.
Effect: at 1 GB of input CPU 904 -> 376 s, shuffle 9.50 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 39 -> 19 s, peak JVM execution memory of a task 839 -> 537 MB; at 6 GB of input CPU 4356 -> 1454 s, shuffle 56.97 -> 10.27 GB, spill 17.86 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 57 -> 20 s, peak JVM execution memory of a task 1208 -> 470 MB; with hot keys, at 1 GB of input CPU 895 -> 402 s, shuffle 9.39 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 839 -> 537 MB.

@@ -251,19 +251,27 @@ PREPARED_PROFILE_SQL = with_prepared(
 def duplicate_order_ids(raw: DataFrame) -> DataFrame:
     """Order ids (as stored) that occur in two or more rows, with whether all are pure copies.
 
-    Rows fold per id and file, then per id.  All rows of an id are copies when the smallest and
-    the largest sheet row are equal.
+    Rows fold per id and file, then per id.  Only digests of the sheet rows are exchanged: two
+    64-bit hashes with different seeds.  All rows of an id are copies when the smallest and the
+    largest value of each hash are equal.
     """
-    row = F.struct(*[F.col(c) for c in SHEET_COLUMNS])
+    # Hashes skip NULL, so each cell is hashed after a flag that tells a missing one.
+    cells = [part for c in SHEET_COLUMNS for part in (F.col(c).isNull(), F.col(c))]
+    hashes = {"a": F.xxhash64(F.lit(1), *cells), "b": F.xxhash64(F.lit(2), *cells)}
     return (
         raw.where(F.col("order_id").isNotNull())
+        .select("order_id", "file_id", *[h.alias(k) for k, h in hashes.items()])
         .groupBy("order_id", "file_id")
-        .agg(F.count("*").alias("n"), F.min(row).alias("low"), F.max(row).alias("high"))
+        .agg(
+            F.count("*").alias("n"),
+            *[F.min(k).alias(f"low_{k}") for k in hashes],
+            *[F.max(k).alias(f"high_{k}") for k in hashes],
+        )
         .groupBy("order_id")
         .agg(
             F.sum("n").alias("occurrences"),
             F.count("file_id").alias("files"),
-            F.min("low").eqNullSafe(F.max("high")).alias("identical"),
+            ((F.min("low_a") == F.max("high_a")) & (F.min("low_b") == F.max("high_b"))).alias("identical"),
         )
         .where(F.col("occurrences") >= 2)
         .orderBy("order_id")

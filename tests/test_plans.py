@@ -9,7 +9,9 @@ from duckdb import connect
 
 from orderlens.operators import distribution as D
 from orderlens.operators.distribution import discount_density, margin_violins, revenue_kde
+from orderlens.operators.profile import duplicate_order_ids
 from orderlens.plans import jobs
+from orderlens.schema import RAW_SCHEMA
 from orderlens.sources.orders import read_order_lines
 
 
@@ -67,3 +69,24 @@ def test_table_shape_values(spark, data_root):
     raw = read_order_lines(spark, folder)
     want = [(k, name, kind, raw.count(), len(raw.columns)) for k, (name, kind) in enumerate(raw.dtypes, start=1)]
     assert [tuple(r) for r in jobs.table_shape(spark, folder).collect()] == want
+
+
+def test_duplicates_exchange_no_sheet_cells(spark):
+    # Made-up rows: copies, a value that moved to the next cell, a missing and an empty cell, one row without an id.
+    cells = {
+        "copies": [("x", None), ("x", None), ("x", None)],
+        "moved": [("x", None), (None, "x")],
+        "empty": [("x", None), ("x", "")],
+        "single": [("x", "y")],
+        "": [("x", "y"), ("x", "z")],
+        None: [("x", "y"), ("x", "y")],
+    }
+    rows = [
+        {"order_id": k, "region": a, "product_category": b, "file_id": i // 2, "sheet_row": i}
+        for k, pairs in cells.items()
+        for i, (a, b) in enumerate(pairs)
+    ]
+    found = duplicate_order_ids(spark.createDataFrame([tuple(r.get(c) for c in RAW_SCHEMA.names) for r in rows], RAW_SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [("", 2, 1, False), ("copies", 3, 2, True), ("empty", 2, 1, False), ("moved", 2, 1, False)]
+    sent = [line for line in _plan(found).splitlines() if "Aggregate(" in line]
+    assert sent and not any("region" in line or "SortAggregate" in line for line in sent)
